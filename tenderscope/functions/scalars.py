@@ -21,7 +21,7 @@ def _c(c: ColumnOrName) -> Column:
 
 
 # A day/month/two-digit-year date: one or two digits for day and month, exactly two for the year.
-_DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
+_DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{2}$"
 
 
 def parse_dmy_date(c: ColumnOrName, pivot: int = 68) -> Column:
@@ -29,14 +29,13 @@ def parse_dmy_date(c: ColumnOrName, pivot: int = 68) -> Column:
 
     Two-digit years up to `pivot` are read as 20xx and later ones as 19xx.
     Four-digit years, ISO text, impossible dates such as 31/02 and junk give null.
+    Spark reads `yy` as 2000-2099, so years after the pivot move back a century
+    (leap days agree, as 19xx and 20xx share leap years for xx above 00).
     """
     s = _c(c)
-    day = F.regexp_extract(s, _DMY_PATTERN, 1)
-    month = F.regexp_extract(s, _DMY_PATTERN, 2)
-    yy = F.regexp_extract(s, _DMY_PATTERN, 3)
-    year = F.when(yy.cast("int") <= pivot, yy.cast("int") + 2000).otherwise(yy.cast("int") + 1900)
-    iso = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(s.rlike(_DMY_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    parsed = F.try_to_date(s, "d/M/yy")
+    shifted = F.when(F.year(parsed) > 2000 + pivot, F.add_months(parsed, -1200)).otherwise(parsed)
+    return F.when(s.rlike(_DMY_PATTERN), shifted)
 
 
 def nan_to_null(c: ColumnOrName) -> Column:
@@ -68,13 +67,14 @@ def clean_value(c: ColumnOrName, cap: float = S.VALUE_CAP) -> Column:
     return cap_value(positive_or_null(c), cap)
 
 
-# Leading and trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every character that str.isspace() accepts (tabs, line breaks, separators, Unicode spaces);
+# none lies above U+3000.
+WHITE_SPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def strip_space(c: ColumnOrName) -> Column:
     """Removes leading and trailing white space of every kind (tabs, newlines included)."""
-    return F.regexp_replace(_c(c), _EDGE_SPACE, "")
+    return F.trim(_c(c), F.lit(WHITE_SPACE))
 
 
 def first_country_token(c: ColumnOrName, sep: str = "---") -> Column:

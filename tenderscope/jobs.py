@@ -26,16 +26,21 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
-    return P.enriched_notices(_raw(spark, root))
+    """The enriched notice layer, written once per run so every mart and report branch reads it
+    instead of recomputing the notice grain from the raw export."""
+    path = f"{SS.new_run_dir(spark, 'layers')}/enriched_notices"
+    P.enriched_notices(_raw(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
     return M.stage_contracts(P.clean_contracts(_raw(spark, root)))
 
 
-def _write_mart(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
+def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Builds one mart from the raw export, writes it as a table and returns the written table."""
     path = f"{SS.new_run_dir(spark, 'marts')}/{name}"
-    mart.write.mode("overwrite").parquet(path)
+    M.MARTS[name](_enriched(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -135,31 +140,31 @@ def stage_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notice_grain(spark: SparkSession, root: str) -> DataFrame:
-    return M.notice_grain(_staged(spark, root))
+    return P.notices(_raw(spark, root))
 
 
 def enrich_contracts(spark: SparkSession, root: str) -> DataFrame:
-    return _enriched(spark, root)
+    return P.enriched_notices(_raw(spark, root))
 
 
 def mart_spending_overview(spark: SparkSession, root: str) -> DataFrame:
-    return _write_mart(spark, M.mart_spending_overview(_enriched(spark, root)), "mart_spending_overview")
+    return _mart(spark, root, "mart_spending_overview")
 
 
 def mart_monthly_trends(spark: SparkSession, root: str) -> DataFrame:
-    return _write_mart(spark, M.mart_monthly_trends(_enriched(spark, root)), "mart_monthly_trends")
+    return _mart(spark, root, "mart_monthly_trends")
 
 
 def mart_procedure_trends(spark: SparkSession, root: str) -> DataFrame:
-    return _write_mart(spark, M.mart_procedure_trends(_enriched(spark, root)), "mart_procedure_trends")
+    return _mart(spark, root, "mart_procedure_trends")
 
 
 def mart_sme_participation(spark: SparkSession, root: str) -> DataFrame:
-    return _write_mart(spark, M.mart_sme_participation(_enriched(spark, root)), "mart_sme_participation")
+    return _mart(spark, root, "mart_sme_participation")
 
 
 def mart_vendor_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return _write_mart(spark, M.mart_vendor_concentration(_enriched(spark, root)), "mart_vendor_concentration")
+    return _mart(spark, root, "mart_vendor_concentration")
 
 
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
@@ -174,35 +179,35 @@ def country_spend_from_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.spend_by_country(M.mart_spending_overview(_enriched(spark, root)))
+    return R.spend_by_country(_mart(spark, root, "mart_spending_overview"))
 
 
 def sme_rate_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return R.sme_rate_by_year(M.mart_sme_participation(_enriched(spark, root)))
+    return R.sme_rate_by_year(_mart(spark, root, "mart_sme_participation"))
 
 
 def procedure_mix_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return R.procedure_mix_by_year(M.mart_procedure_trends(_enriched(spark, root)))
+    return R.procedure_mix_by_year(_mart(spark, root, "mart_procedure_trends"))
 
 
 def top_vendors(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_vendors(M.mart_vendor_concentration(_enriched(spark, root)))
+    return R.top_vendors(_mart(spark, root, "mart_vendor_concentration"))
 
 
 def top_vendors_normalized(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_vendors_normalized(M.mart_vendor_concentration(_enriched(spark, root)))
+    return R.top_vendors_normalized(_mart(spark, root, "mart_vendor_concentration"))
 
 
 def top_vendor_share(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return R.top_vendor_share(M.mart_vendor_concentration(_enriched(spark, root)), n)
+    return R.top_vendor_share(_mart(spark, root, "mart_vendor_concentration"), n)
 
 
 def procedure_share_change(spark: SparkSession, root: str) -> DataFrame:
-    return R.procedure_share_change(R.procedure_mix_by_year(M.mart_procedure_trends(_enriched(spark, root))))
+    return R.procedure_share_change(R.procedure_mix_by_year(_mart(spark, root, "mart_procedure_trends")))
 
 
 def single_bidder_share(spark: SparkSession, root: str) -> DataFrame:
-    return R.single_bidder_share(M.mart_procedure_trends(_enriched(spark, root)))
+    return R.single_bidder_share(_mart(spark, root, "mart_procedure_trends"))
 
 
 def award_level_vendor_spend(spark: SparkSession, root: str) -> DataFrame:

@@ -97,6 +97,18 @@ def flag_first_award(df: DataFrame, id_col: str, order_col: str, flag: str = "is
     return flagged.select(*df.columns, flag)
 
 
+def first_row_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """One row per value of `key` (nulls form one group): the row with the smallest `order_col`.
+
+    A `min` over a struct led by `order_col` is partially aggregated in every task
+    before the shuffle, so each task sends one row per key it holds and a key with
+    very many rows never reaches one task whole. `order_col` must be unique.
+    """
+    others = [c for c in df.columns if c != order_col]
+    picked = df.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(order_col, *others)).alias("_first"))
+    return picked.select(*[F.col(f"_first.{c}").alias(c) for c in df.columns])
+
+
 def clean_rows(raw: DataFrame, cap: float = S.VALUE_CAP, pad_cpv: bool = False) -> DataFrame:
     """Cleaned award rows from raw export rows (as read by `read_raw_export`).
 

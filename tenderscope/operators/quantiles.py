@@ -4,17 +4,18 @@ Spark's `percentile`/`median` keep every distinct value of a group in one
 aggregation buffer, so a group holding a third of all rows would have to fit in
 one task. This operator computes the same interpolated quantiles from counts:
 
-1. Count each distinct (group, value) pair. Partial aggregation collapses
-   repeated values, and the shuffle hashes on the value too, so a hot group is
-   spread over all tasks.
-2. Map each value to a fine, order-preserving bucket (about 16k buckets per
-   power of two) and count rows per (group, bucket). The number of buckets a
-   group can occupy depends on the spread of its values, not on its row count.
-3. A running sum over the bucket counts of each group gives every bucket's rank
+1. Map each value to a fine, order-preserving bucket (about 16k buckets per
+   power of two) and count rows per (group, bucket). Partial aggregation makes
+   this cheap, and the number of buckets a group can occupy depends on the
+   spread of its values, not on its row count.
+2. A running sum over the bucket counts of each group gives every bucket's rank
    range; the buckets holding the wanted ranks are kept (at most two per
-   quantile per group).
-4. Only the values of those buckets are ranked exactly, and the two ranks that
-   straddle each quantile are interpolated linearly, as `percentile` does.
+   quantile per group). This table is small, so Spark can broadcast it at run
+   time when its measured size allows.
+3. Only values falling in those buckets are kept; they are counted per distinct
+   value (repeats collapse before the shuffle) and ranked exactly, and the two
+   ranks that straddle each quantile are interpolated linearly, as
+   `percentile` does.
 """
 
 from __future__ import annotations
@@ -45,10 +46,6 @@ def value_bucket(v: Column, per_octave: int = BUCKETS_PER_OCTAVE) -> Column:
     )
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], right_names: Sequence[str]) -> list[Column]:
-    return [left[k].eqNullSafe(right[r]) for k, r in zip(keys, right_names)]
-
-
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -65,56 +62,57 @@ def exact_quantiles(
     Null keys form their own group. An empty `keys` gives one global row.
     """
     keys = list(keys)
-    names = list(fractions)
     for name, p in fractions.items():
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"fraction {name}={p} is outside [0, 1]")
 
-    vals = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
+    vals = (
+        df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+        .withColumn("_b", value_bucket(F.col("_v"), per_octave))
     )
-    counted = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", value_bucket(F.col("_v"), per_octave))
 
-    per_bucket = counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    per_bucket = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bc"))
     group = Window.partitionBy(*keys)
     running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.withColumn("_end", F.sum("_bc").over(running)).withColumn("_n", F.sum("_bc").over(group))
     per_bucket = per_bucket.withColumn("_start", F.col("_end") - F.col("_bc"))
 
-    # Wanted ranks (0-based): floor and ceil of p * (n - 1) for every fraction.
-    def pos(p: float) -> Column:
+    def position(p: float) -> Column:
         return F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
 
+    # Wanted ranks (0-based): floor and ceil of p * (n - 1) for every fraction.
     wanted = []
     for p in fractions.values():
-        wanted += [F.floor(pos(p)), F.ceil(pos(p))]
+        wanted += [F.floor(position(p)), F.ceil(position(p))]
     holds = [(F.col("_start") <= r) & (r < F.col("_end")) for r in wanted]
     any_hold = holds[0]
     for h in holds[1:]:
         any_hold = any_hold | h
+    tkeys = [f"_k{i}" for i in range(len(keys))]
     targets = per_bucket.where(any_hold).select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_b").alias("_tb"), "_start", "_n"
+        *[F.col(k).alias(t) for k, t in zip(keys, tkeys)], F.col("_b").alias("_tb"), "_start", "_n"
     )
 
-    tkeys = [f"_k{i}" for i in range(len(keys))]
-    joined = counted.join(targets, _key_match(counted, targets, keys, tkeys) + [counted["_b"] == targets["_tb"]])
-    joined = joined.select(*[counted[k] for k in keys], counted["_b"], counted["_v"], counted["_c"], targets["_start"], targets["_n"])
+    cond = [vals[k].eqNullSafe(targets[t]) for k, t in zip(keys, tkeys)] + [vals["_b"] == targets["_tb"]]
+    matched = vals.join(targets, cond).select(*[vals[k] for k in keys], vals["_b"], vals["_v"], targets["_start"], targets["_n"])
+    counted = matched.groupBy(*keys, "_b", "_v", "_start", "_n").agg(F.count(F.lit(1)).alias("_c"))
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = joined.withColumn("_hi", F.col("_start") + F.sum("_c").over(in_bucket)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    ranked = counted.withColumn("_hi", F.col("_start") + F.sum("_c").over(in_bucket)).withColumn("_lo", F.col("_hi") - F.col("_c"))
 
     aggs = [F.max("_n").alias("_n")]
     for i, p in enumerate(fractions.values()):
-        lo_rank, hi_rank = F.floor(pos(p)), F.ceil(pos(p))
+        lo_rank, hi_rank = F.floor(position(p)), F.ceil(position(p))
         aggs.append(F.max(F.when((F.col("_lo") <= lo_rank) & (lo_rank < F.col("_hi")), F.col("_v"))).alias(f"_lv{i}"))
         aggs.append(F.max(F.when((F.col("_lo") <= hi_rank) & (hi_rank < F.col("_hi")), F.col("_v"))).alias(f"_hv{i}"))
     picked = ranked.groupBy(*keys).agg(*aggs)
 
     out = []
     for i, (name, p) in enumerate(fractions.items()):
-        position = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
-        lower, higher = F.floor(position), F.ceil(position)
+        pos = position(p)
+        lower, higher = F.floor(pos), F.ceil(pos)
         lv, hv = F.col(f"_lv{i}"), F.col(f"_hv{i}")
-        interpolated = (higher.cast("double") - position) * lv + (position - lower.cast("double")) * hv
+        interpolated = (higher.cast("double") - pos) * lv + (pos - lower.cast("double")) * hv
         out.append(F.when((lower == higher) | (lv == hv), lv).otherwise(interpolated).alias(name))
     return picked.select(*[F.col(k) for k in keys], *out)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tenderscope import functions as TF
 from tenderscope import schema as S
-from tenderscope.operators.cleaning import filter_cancelled
+from tenderscope.operators.cleaning import filter_cancelled, first_row_per_key
 from tenderscope.operators.quantiles import with_exact_quantiles
 
 STAGED_COLUMNS = [new for _, new in S.STAGE_RENAMES]
@@ -44,6 +44,18 @@ def notice_grain(staged: DataFrame) -> DataFrame:
     return first.select(*NOTICE_COLUMNS)
 
 
+def notices_from_cleaned(cleaned: DataFrame, id_col: str = "id_notice_can", order_col: str = "row_no") -> DataFrame:
+    """The notice grain straight from live cleaned rows (no first-row flag needed).
+
+    Equal to `notice_grain(stage_contracts(rows))`: the notice's row with the
+    smallest export position supplies every column. Picking it is one partially
+    aggregated shuffle instead of flagging every row and filtering.
+    """
+    live = filter_cancelled(cleaned, "cancelled")
+    firsts = first_row_per_key(live.select(*[old for old, new in S.STAGE_RENAMES if new in NOTICE_COLUMNS], order_col), id_col, order_col)
+    return firsts.select(*[F.col(old).alias(new) for old, new in S.STAGE_RENAMES if new in NOTICE_COLUMNS])
+
+
 def enrich_contracts(notices: DataFrame) -> DataFrame:
     """Adds the value band (again, from the value), procedure category, boolean flags and CPV category."""
     return notices.withColumns(

@@ -189,9 +189,14 @@ def last_load(log: DataFrame) -> DataFrame:
 # Models and marts
 
 
+def notices(raw: DataFrame) -> DataFrame:
+    """Raw rows through cleaning and staging to one row per notice."""
+    return M.notices_from_cleaned(_repaired(raw, S.VALUE_CAP, False))
+
+
 def enriched_notices(raw: DataFrame) -> DataFrame:
     """Raw rows through cleaning, staging, the notice grain and enrichment."""
-    return M.enrich_contracts(M.notice_grain(M.stage_contracts(clean_contracts(raw))))
+    return M.enrich_contracts(notices(raw))
 
 
 def country_spend_from_raw(raw: DataFrame, k: int = 15) -> DataFrame:
@@ -207,10 +212,10 @@ def refresh_marts(spark: SparkSession, raw: DataFrame, mart_root: str, view_pref
     mart, the rows written and the sum of its total_contracts.
     """
     staged = M.stage_contracts(clean_contracts(raw))
-    notices = M.notice_grain(staged)
-    enriched = M.enrich_contracts(notices).persist()
+    notice_rows = notices(raw)
+    enriched = M.enrich_contracts(notice_rows).persist()
     staged.createOrReplaceTempView(f"{view_prefix}stg_contracts")
-    notices.createOrReplaceTempView(f"{view_prefix}int_notices")
+    notice_rows.createOrReplaceTempView(f"{view_prefix}int_notices")
     enriched.createOrReplaceTempView(f"{view_prefix}int_enriched_notices")
     try:
         summaries = []

@@ -259,18 +259,24 @@ def approx_value_profile(raw: DataFrame, column: str = "VALUE_EURO_FIN_2", accur
 def approx_cardinality_profile(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact non-null counts and HyperLogLog++ distinct estimates of every column in one pass.
 
-    With the default relative standard deviation of 1%, the estimate stays within 5%.
+    Each value's text is reduced to a 64-bit hash and the table is unpivoted to
+    (column, hash) pairs, so one sketch per column is kept in a fixed-size buffer
+    and merged across tasks. With a relative standard deviation of 1% the estimate
+    stays well within 5%; a column with no values gives exactly 0.
     """
-    fields = raw.schema.fields
-    counted = raw.agg(
-        *[F.count(F.col(f"`{f.name}`")).alias(f"_n{i}") for i, f in enumerate(fields)],
-        *[F.approx_count_distinct(F.col(f"`{f.name}`").cast("string"), rsd).alias(f"_d{i}") for i, f in enumerate(fields)],
-    )
-    rows = [
-        F.struct(F.lit(f.name).alias("column"), F.col(f"_n{i}").alias("non_null"), F.col(f"_d{i}").alias("approx_n_unique"))
-        for i, f in enumerate(fields)
+    pairs = [
+        F.struct(
+            F.lit(f.name).alias("column"),
+            F.lit(i).alias("_pos"),
+            F.when(F.col(f"`{f.name}`").isNotNull(), F.xxhash64(F.col(f"`{f.name}`").cast("string"))).alias("_h"),
+        )
+        for i, f in enumerate(raw.schema.fields)
     ]
-    return counted.select(F.inline(F.array(*rows)))
+    hashed = raw.select(F.inline(F.array(*pairs)))
+    out = hashed.groupBy("column", "_pos").agg(
+        F.count("_h").alias("non_null"), F.approx_count_distinct("_h", rsd).alias("approx_n_unique")
+    )
+    return out.orderBy("_pos").select("column", "non_null", "approx_n_unique")
 
 
 def value_by_year(raw: DataFrame, column: str = "VALUE_EURO_FIN_2") -> DataFrame:
