@@ -74,7 +74,7 @@ WHITE_SPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 def strip_space(c: ColumnOrName) -> Column:
     """Removes leading and trailing white space of every kind (tabs, newlines included)."""
-    return F.trim(_c(c), F.lit(WHITE_SPACE))
+    return F.btrim(_c(c), F.lit(WHITE_SPACE))
 
 
 def first_country_token(c: ColumnOrName, sep: str = "---") -> Column:
