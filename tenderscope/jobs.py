@@ -202,6 +202,14 @@ def top_vendor_share(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return R.top_vendor_share(_mart(spark, root, "mart_vendor_concentration"), n)
 
 
+def vendor_hhi_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return R.vendor_hhi_by_year(_mart(spark, root, "mart_vendor_concentration"))
+
+
+def award_lag_days(spark: SparkSession, root: str) -> DataFrame:
+    return R.award_lag_days(P.notices(_raw(spark, root)))
+
+
 def procedure_share_change(spark: SparkSession, root: str) -> DataFrame:
     return R.procedure_share_change(R.procedure_mix_by_year(_mart(spark, root, "mart_procedure_trends")))
 

@@ -279,6 +279,28 @@ FROM (
 GROUP BY award_year
 """
 
+VENDOR_HHI_BY_YEAR_SQL = f"""
+SELECT award_year, count(*) AS n_vendors, sum(spend) AS total_value_eur,
+  CASE WHEN sum(spend) <> 0 THEN {_r('10000.0::DOUBLE * sum(spend * spend) / (sum(spend) * sum(spend))', 2)} END AS hhi
+FROM (
+  SELECT award_year, vendor_name, vendor_country, sum(total_value_eur) AS spend
+  FROM mart_vendor_concentration
+  WHERE vendor_name IS NOT NULL AND total_value_eur IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+GROUP BY award_year
+"""
+
+AWARD_LAG_DAYS_SQL = """
+SELECT buyer_country, pub_year, count(*) AS n_notices, median(lag) AS median_lag_days, avg(lag) AS mean_lag_days,
+  count(CASE WHEN lag < 0 THEN 1 END) AS award_after_dispatch, count(CASE WHEN lag > 365 THEN 1 END) AS over_one_year
+FROM (
+  SELECT buyer_country, pub_year, CAST(datediff('day', award_date, dispatch_date) AS INTEGER) AS lag
+  FROM notices WHERE award_date IS NOT NULL AND dispatch_date IS NOT NULL
+)
+GROUP BY 1, 2
+"""
+
 PROCEDURE_SHARE_CHANGE_SQL = f"""
 SELECT c.award_year, c.procedure_category, c.pct_of_year, p.pct_of_year AS prev_pct_of_year,
   {_r('c.pct_of_year - p.pct_of_year', 2)} AS change_pts,
@@ -616,6 +638,8 @@ QUERIES: dict[str, str] = {
     "top_vendors_normalized": TOP_VENDORS_NORMALIZED_SQL,
     "top_vendor_share": TOP_VENDOR_SHARE_SQL,
     "procedure_share_change": PROCEDURE_SHARE_CHANGE_SQL,
+    "vendor_hhi_by_year": VENDOR_HHI_BY_YEAR_SQL,
+    "award_lag_days": AWARD_LAG_DAYS_SQL,
     "single_bidder_share": SINGLE_BIDDER_SHARE_SQL,
     "award_level_vendor_spend": AWARD_LEVEL_VENDOR_SPEND_SQL,
     "schema_profile": SCHEMA_PROFILE_SQL,
