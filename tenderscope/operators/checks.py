@@ -96,7 +96,7 @@ def row_count_check(expected: int, actual: int, table: str) -> None:
 def enforce(checks: DataFrame) -> DataFrame:
     """Raises `CheckFailed` if any error-level check failed; returns the checks otherwise.
 
-    Only the small check table reaches the driver.
+    Only the small check table reaches the Spark driver.
     """
     failed = [r for r in checks.where((F.col("severity") == "error") & ~F.col("passed")).collect()]
     if failed:

@@ -66,13 +66,6 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Joins on `keys` treating null as equal to null; the result keeps the left key columns."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def unpivot_columns(df: DataFrame, columns: Sequence[str], name_col: str = "column", value_col: str = "value", cast: str | None = None) -> DataFrame:
     """One row per input row and listed column: (column name, value), values cast to one type."""
     pairs = [F.struct(F.lit(c).alias(name_col), (F.col(c).cast(cast) if cast else F.col(c)).alias(value_col)) for c in columns]

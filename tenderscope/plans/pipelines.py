@@ -1,7 +1,7 @@
 """End-to-end jobs: clean the export, load the landing table, refresh the marts, apply updates.
 
 Each job takes the locations it reads and writes as arguments. Work runs on the
-executors; only counts, check results and one-row metadata reach the driver.
+executors; only counts, check results and one-row metadata reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Tables are directories of Parquet files addressed by path, so they work on any
 shared file system or object store the cluster can reach. Only counts and
-metadata return to the driver.
+metadata return to the Spark driver.
 """
 
 from __future__ import annotations
