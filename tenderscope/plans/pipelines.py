@@ -63,23 +63,24 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str, cap: flo
 
     The checks need only the publication year and the notice value, so they run
     as a narrow scan before anything is written; a failed error-level check raises
-    `CheckFailed` and nothing is written. Removed and flagged rows are counted
-    while the data is written.
+    `CheckFailed` and nothing is written. The removed and flagged counts come from
+    one narrow aggregate, which stays exact when tasks or stages are re-run after
+    an executor is lost.
     """
     # The cleaned rows are these repaired rows plus the flag, so checking them
     # reads only the columns the checks name.
     checks = spark.createDataFrame(C.cleaned_checks(_repaired(raw, cap, False)).collect(), C.CHECK_SCHEMA)
     C.enforce(checks)
-
-    raw_obs = Observation(f"raw_{uuid.uuid4().hex}")
-    kept_obs = Observation(f"kept_{uuid.uuid4().hex}")
-    observed_raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows"), F.count(F.when(F.col("CANCELLED") == 1, 1)).alias("cancelled_rows"))
-    out = clean_contracts(observed_raw, cap).observe(
-        kept_obs, F.count(F.lit(1)).alias("rows_kept"), F.count(F.when(F.col("is_first_award"), 1)).alias("notices_flagged")
+    summary = cleaning_summary(raw).first()
+    clean_contracts(raw, cap).write.mode("overwrite").parquet(output_path)
+    return CleaningResult(
+        output_path,
+        checks,
+        int(summary["raw_rows"]),
+        int(summary["cancelled_rows"]),
+        int(summary["rows_kept"]),
+        int(summary["notices_flagged"]),
     )
-    out.write.mode("overwrite").parquet(output_path)
-    r, k = raw_obs.get, kept_obs.get
-    return CleaningResult(output_path, checks, int(r["raw_rows"]), int(r["cancelled_rows"]), int(k["rows_kept"]), int(k["notices_flagged"]))
 
 
 def cleaning_summary(raw: DataFrame) -> DataFrame:

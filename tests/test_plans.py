@@ -43,3 +43,13 @@ def test_no_window_over_notice_rows(spark):
 def test_top_k_per_group_limits_before_the_shuffle(spark):
     plan = _plan(PR.top_values(_raw(spark)))
     assert "WindowGroupLimit" in plan
+
+
+def test_vendor_shares_do_not_gather_vendors_in_one_partition(spark):
+    from tenderscope.plans import reports as R
+
+    mart = M.mart_vendor_concentration(P.enriched_notices(_raw(spark)))
+    for df in (R.top_vendors(mart), R.top_vendor_share(mart), R.vendor_hhi_by_year(mart)):
+        plan = _plan(df)
+        assert "SinglePartition" not in plan or "BroadcastExchange" in plan
+        assert "Window [" not in plan or "WindowGroupLimit" in plan
