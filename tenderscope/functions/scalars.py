@@ -47,10 +47,10 @@ def nan_to_null(c: ColumnOrName) -> Column:
 def missing_token_to_null(c: ColumnOrName, tokens: Iterable[str] = S.MISSING_TOKENS) -> Column:
     """A string equal to one of the missing-value tokens becomes null.
 
-    The tokens are one array literal, which keeps plans over wide tables small.
+    Spark turns the literal list into one hash-set lookup per value.
     """
     x = _c(c)
-    return F.when(~F.array_contains(F.lit(list(tokens)), x), x)
+    return F.when(~x.isin(list(tokens)), x)
 
 
 def positive_or_null(c: ColumnOrName) -> Column:
