@@ -28,7 +28,7 @@ from tenderscope.operators.cleaning import (
 from tenderscope.plans import models as M
 from tenderscope.plans import reports as R
 from tenderscope.sources import tables
-from tenderscope.sources.export import read_load_log, read_raw_export
+from tenderscope.sources.export import read_load_log
 
 
 # ---------------------------------------------------------------------------
