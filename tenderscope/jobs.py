@@ -210,6 +210,10 @@ def award_lag_days(spark: SparkSession, root: str) -> DataFrame:
     return R.award_lag_days(P.notices(_raw(spark, root)))
 
 
+def buyer_repeat_vendors(spark: SparkSession, root: str) -> DataFrame:
+    return R.buyer_repeat_vendors(P.enriched_notices(_raw(spark, root)))
+
+
 def procedure_share_change(spark: SparkSession, root: str) -> DataFrame:
     return R.procedure_share_change(R.procedure_mix_by_year(_mart(spark, root, "mart_procedure_trends")))
 

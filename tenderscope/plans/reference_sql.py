@@ -301,6 +301,21 @@ FROM (
 GROUP BY 1, 2
 """
 
+BUYER_REPEAT_VENDORS_SQL = f"""
+SELECT buyer_country, buyer_name, CAST(sum(n) AS BIGINT) AS n_notices, count(*) AS n_vendors,
+  max(CASE WHEN rn = 1 THEN vendor_name END) AS top_vendor,
+  max(CASE WHEN rn = 1 THEN n END) AS top_vendor_notices,
+  {_pct('max(CASE WHEN rn = 1 THEN n END)', 'sum(n)')} AS top_vendor_share_pct
+FROM (
+  SELECT buyer_country, buyer_name, vendor_name, count(*) AS n,
+    row_number() OVER (PARTITION BY buyer_country, buyer_name ORDER BY count(*) DESC, vendor_name) AS rn
+  FROM enriched_notices
+  WHERE award_year BETWEEN 2018 AND 2023 AND buyer_name IS NOT NULL AND vendor_name IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+GROUP BY 1, 2
+"""
+
 PROCEDURE_SHARE_CHANGE_SQL = f"""
 SELECT c.award_year, c.procedure_category, c.pct_of_year, p.pct_of_year AS prev_pct_of_year,
   {_r('c.pct_of_year - p.pct_of_year', 2)} AS change_pts,
@@ -640,6 +655,7 @@ QUERIES: dict[str, str] = {
     "procedure_share_change": PROCEDURE_SHARE_CHANGE_SQL,
     "vendor_hhi_by_year": VENDOR_HHI_BY_YEAR_SQL,
     "award_lag_days": AWARD_LAG_DAYS_SQL,
+    "buyer_repeat_vendors": BUYER_REPEAT_VENDORS_SQL,
     "single_bidder_share": SINGLE_BIDDER_SHARE_SQL,
     "award_level_vendor_spend": AWARD_LEVEL_VENDOR_SPEND_SQL,
     "schema_profile": SCHEMA_PROFILE_SQL,
