@@ -58,21 +58,31 @@ class CleaningResult:
     notices_flagged: int
 
 
-def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str, cap: float = S.VALUE_CAP) -> CleaningResult:
+def run_cleaning(
+    spark: SparkSession,
+    raw: DataFrame,
+    output_path: str,
+    cap: float = S.VALUE_CAP,
+    partition_by: list[str] | None = None,
+) -> CleaningResult:
     """Cleans raw rows, validates them and overwrites the cleaned Parquet dataset.
 
     The checks need only the publication year and the notice value, so they run
     as a narrow scan before anything is written; a failed error-level check raises
     `CheckFailed` and nothing is written. The removed and flagged counts come from
     one narrow aggregate, which stays exact when tasks or stages are re-run after
-    an executor is lost.
+    an executor is lost. `partition_by` (for example `["award_year"]`) lays the
+    dataset out in folders that later filters on those columns skip.
     """
     # The cleaned rows are these repaired rows plus the flag, so checking them
     # reads only the columns the checks name.
     checks = spark.createDataFrame(C.cleaned_checks(_repaired(raw, cap, False)).collect(), C.CHECK_SCHEMA)
     C.enforce(checks)
     summary = cleaning_summary(raw).first()
-    clean_contracts(raw, cap).write.mode("overwrite").parquet(output_path)
+    writer = clean_contracts(raw, cap).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(output_path)
     return CleaningResult(
         output_path,
         checks,

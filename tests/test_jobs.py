@@ -145,3 +145,13 @@ def test_replayed_batch_has_no_effect(spark):
     cols = U.read_landing(spark, run).columns
     assert not compare_rows(cols, [tuple(r) for r in once], cols, [tuple(r) for r in twice])
     assert cols == S.MERGED_SCHEMA.fieldNames()
+
+
+def test_cleaned_dataset_can_be_partitioned_by_award_year(spark):
+    out = os.path.join(_scratch(), "cleaned")
+    raw = raw_frame(spark, notice_rows(1, 1, 2) + notice_rows(5, 2, DT_AWARD="01/02/19") + notice_rows(9, 3, DT_AWARD=None))
+    result = P.run_cleaning(spark, raw, out, partition_by=["award_year"])
+    assert result.rows_kept == 4 and result.notices_flagged == 3
+    folders = sorted(d for d in os.listdir(out) if d.startswith("award_year="))
+    assert folders == ["award_year=2019", "award_year=2021", "award_year=__HIVE_DEFAULT_PARTITION__"]
+    assert spark.read.parquet(out).where("award_year = 2021").count() == 2
