@@ -52,17 +52,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("n"), F.lit(-5).alias("last"))
     covered = F.aggregate(starts, start, lambda a, i: F.struct((a["n"] + F.least(i - a["last"], F.lit(5))).alias("n"), i.alias("last")), lambda a: a["n"])
     text = F.col("_t")
-    return counted.select(
-        *docs.columns,
-        n.cast("long").alias("n_words"),
-        F.length(F.array_join("_w", "")).cast("long").alias("word_chars"),
-        _count_of(text, SIGNS).cast("long").alias("n_symbols"),
-        (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.size("_l").cast("long").alias("n_lines"),
-        _count_of(text, "!?").cast("long").alias("n_marks"),
-        F.size(F.array_distinct("_w")).cast("long").alias("n_distinct"),
-    )
+    counts = {
+        "n_words": n,
+        "word_chars": F.length(F.array_join("_w", "")),
+        "n_symbols": _count_of(text, SIGNS),
+        "n_dup_lines": F.size("_l") - F.size(F.array_distinct("_l")),
+        "n_repeat_words": F.coalesce(covered, F.lit(0)),
+        "n_lines": F.size("_l"),
+        "n_marks": _count_of(text, "!?"),
+        "n_distinct": F.size(F.array_distinct("_w")),
+    }
+    # As a generated row: a later filter on a count would else be moved below these columns
+    # and take their whole definitions along, to be worked out again for every word.
+    return counted.select(*docs.columns, F.inline(F.array(F.struct(*(c.cast("long").alias(k) for k, c in counts.items())))))
 
 
 def _measures() -> list[Column]:
