@@ -33,7 +33,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     # Hashes that include the turn's number, so their running xor depends on the order.
     marks = numbered.select("conv_id", "turn", "role", "text", "k", F.xxhash64("k", "role", "text").alias("x"), F.xxhash64("text", "role", "k", F.lit("second")).alias("y"))
     rolling = marks.select("conv_id", "k", F.bit_xor("x").over(so_far).alias("x"), F.bit_xor("y").over(so_far).alias("y"), F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("turn"), F.desc("role"), F.desc("text"))).alias("left"))
-    prefixes = scratch.save(rolling, "prefixes")
+    prefixes = scratch.save(rolling, "prefixes", gathered=True)
 
     whole = prefixes.where("left = 1").groupBy("k", "x", "y").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where("left > 1").select("k", "x", "y").distinct()

@@ -18,22 +18,24 @@ def _star_round(edges: DataFrame) -> DataFrame:
     return small.select(F.explode(F.array(F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*").where("a != b").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node is either a centre or has exactly one."""
+    roles = edges.select("a", F.lit(1).alias("out"), F.lit(0).alias("in")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return roles.groupBy("a").agg(F.sum("out").alias("out"), F.max("in").alias("in")).where("out > 1 or out + in > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
     """(node, component): the smallest node reachable from each node that has an edge.
 
     `edges` has two integer columns. Each round contracts neighbourhoods into stars with
-    grouped minima and joins (no neighbourhood is gathered in one task), writes the result,
-    and stops when nothing changes; the number of rounds grows with the logarithm of the size.
+    grouped minima and joins (no neighbourhood is gathered in one task) and writes the
+    result, until every node but the centres points at exactly one centre. The number of
+    rounds grows with the logarithm of the size.
     """
-    state = lambda t: t.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-    current = scratch.save(edges.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}-0")
-    before, k = state(current), 0
-    while before[0]:
+    current = edges.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    current, k = scratch.save(current, f"{name}-0", gathered=True), 0
+    while not _all_stars(current):
         k += 1
-        current = scratch.save(_star_round(current), f"{name}-{k}")
-        after = state(current)
-        if after == before:
-            break
-        before = after
+        current = scratch.save(_star_round(current), f"{name}-{k}", gathered=True)
     members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.union(current.select("b", "b").distinct())

@@ -144,13 +144,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     scratch = Scratch(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     signed = scratch.save(docs.mapInArrow(_sign, "doc_id long, n_shingles long, key1 long, key2 long, b0 long, b1 long, b2 long, b3 long, bands array<long>"), "signatures")
-    same = scratch.save(signed.where("n_shingles > 0").groupBy("key1", "key2").agg(F.min("doc_id").alias("node")), "equal-sets")
+    same = scratch.save(signed.where("n_shingles > 0").groupBy("key1", "key2").agg(F.min("doc_id").alias("node")), "equal-sets", gathered=True)
     node = signed.join(same, (signed.doc_id == same.node) & (signed.key1 == same.key1) & (signed.key2 == same.key2), "left_semi").dropDuplicates(["doc_id"])
-    sketch = scratch.save(node.select(F.col("doc_id").alias("node"), "n_shingles", "b0", "b1", "b2", "b3", "bands"), "sketches")
+    sketch = scratch.save(node.select(F.col("doc_id").alias("node"), "n_shingles", "b0", "b1", "b2", "b3", "bands"), "sketches", gathered=True)
 
     entries = sketch.select(F.explode("bands").alias("bucket"), "node")
     centres = entries.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a != z").select("bucket", "a")
-    shared = scratch.save(entries.join(centres, "bucket"), "buckets")
+    shared = scratch.save(entries.join(centres, "bucket"), "buckets", gathered=True)
     traits = sketch.drop("bands")
 
     def alike(x: str, y: str):
@@ -160,16 +160,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     pairs = shared.where("a != node").select("a", F.col("node").alias("b")).distinct()
     pairs = pairs.join(traits.alias("s"), F.col("a") == F.col("s.node")).join(traits.alias("t"), F.col("b") == F.col("t.node")).where(alike("s", "t")).select("a", "b")
-    links = scratch.save(_linked(scratch.save(pairs, "pairs"), docs, percent), "links")
+    links = scratch.save(_linked(scratch.save(pairs, "pairs", gathered=True), docs, percent), "links")
     found = connected_components(links, scratch)
 
     members = shared.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("bucket")
-    open_members = scratch.save(members.join(mixed, "bucket").join(traits, "node"), "open")
+    open_members = scratch.save(members.join(mixed, "bucket").join(traits, "node"), "open", gathered=True)
     s, t = open_members.alias("s"), open_members.alias("t")
     rest = s.join(t, (F.col("s.bucket") == F.col("t.bucket")) & (F.col("s.component") < F.col("t.component")) & alike("s", "t"))
     rest = rest.select(F.least("s.node", "t.node").alias("a"), F.greatest("s.node", "t.node").alias("b")).distinct()
-    more = scratch.save(_linked(scratch.save(rest.join(pairs, ["a", "b"], "left_anti"), "more-pairs"), docs, percent), "more-links")
+    more = scratch.save(_linked(scratch.save(rest.join(pairs, ["a", "b"], "left_anti"), "more-pairs", gathered=True), docs, percent), "more-links")
     if not more.isEmpty():
         found = connected_components(found.select("node", "component").union(more), scratch, "all-components")
 

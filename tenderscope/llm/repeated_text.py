@@ -174,9 +174,9 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     docs = docs.drop("kept_bytes", "n_removed", "removed", "found")
     cut = docs.where(F.octet_length("text") >= length).where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_cutter(length), "anchor long, piece long, doc_id long, start int, stop int")
     groups = cut.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "stop")).alias("at"))
-    pieces = scratch.save(groups, "pieces")
+    pieces = scratch.save(groups, "pieces", gathered=True)
     shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("total"), F.count("*").alias("variants")).where("total > 1").select("anchor", "variants")
-    common = scratch.save(pieces.join(shared, "anchor"), "shared")
+    common = scratch.save(pieces.join(shared, "anchor"), "shared", gathered=True)
 
     wanted = common.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "piece", "copies", "at.start", "at.stop")).alias("wanted"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts_of_pieces(length), "anchor long, piece long, copies long, bytes binary")

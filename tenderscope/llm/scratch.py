@@ -14,8 +14,14 @@ class Scratch:
         self.spark = spark
         self.folder = new_run_dir(spark, name)
 
-    def save(self, frame: DataFrame, name: str) -> DataFrame:
-        """Write the frame once and return the written table."""
+    def save(self, frame: DataFrame, name: str, gathered: bool = False) -> DataFrame:
+        """Write the frame once and return the written table.
+
+        With `gathered`, for tables much smaller than what they were made from, at most two
+        files for each core of the cluster are written instead of one for each partition.
+        """
         path = f"{self.folder}/{name}"
+        if gathered:
+            frame = frame.coalesce(2 * self.spark.sparkContext.defaultParallelism)
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)

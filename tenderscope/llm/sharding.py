@@ -46,7 +46,7 @@ def shard_by_mixture(rows: DataFrame, n_shards: int, source: str = "source", see
     ranked, sizes = _numbered(keyed, "_rank", ["_source"], F.shiftrightunsigned("_hash", 52), ["_hash"])
     totals = sizes.groupBy("_source").agg(F.sum("_n").alias("_all"))
     mixed = ranked.join(totals, "_source").withColumn("_at", (F.col("_rank") + 0.5) / F.col("_all"))
-    mixed = scratch.save(mixed.drop("_rank", "_all"), "ranked")
+    mixed = scratch.save(mixed.drop("_rank", "_all"), "ranked", gathered=True)
     n = mixed.count()
     placed, _ = _numbered(mixed, "_place", [], F.floor(F.col("_at") * SLICES).cast("int"), ["_at", "_source", "_hash"])
     shard = F.expr(f"cast(_place * {n_shards} div {max(n, 1)} as int)")
