@@ -134,11 +134,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     columns are ignored.
 
     Texts with equal sets are merged by a grouped minimum, so a large group of copies is one
-    node. In each band bucket the other members are compared with one centre; after the
-    links found so far are contracted, members of a bucket that are still in different
-    components are compared with each other, unless their one-bit signatures rule a link
-    out. So no link between components is left untested and large groups cost one
-    comparison for each member.
+    node. Each node is first compared with one other, the smallest in any of its band
+    buckets. After the links found so far are contracted, members of a bucket that are still
+    in different components are compared with each other, unless their one-bit signatures
+    rule a link out. So no link between components is left untested and large groups cost
+    about one comparison for each member.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         small, large = F.least(f"{x}.n_shingles", f"{y}.n_shingles"), F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
         return (small * 100 >= large * percent) & (agreeing >= _least_agreeing(percent))
 
-    pairs = shared.where("a != node").select("a", F.col("node").alias("b")).distinct()
+    pairs = shared.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a"))
     pairs = pairs.join(traits.alias("s"), F.col("a") == F.col("s.node")).join(traits.alias("t"), F.col("b") == F.col("t.node")).where(alike("s", "t")).select("a", "b")
     links = scratch.save(_linked(scratch.save(pairs, "pairs", gathered=True), docs, percent), "links")
     found = connected_components(links, scratch)
