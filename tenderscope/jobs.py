@@ -37,10 +37,15 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
     return M.stage_contracts(P.clean_contracts(_raw(spark, root)))
 
 
+# Marts with exact medians read their notices more than once; the others need one pass.
+READ_TWICE = {"mart_spending_overview", "mart_monthly_trends"}
+
+
 def _mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Builds one mart from the raw export, writes it as a table and returns the written table."""
     path = f"{SS.new_run_dir(spark, 'marts')}/{name}"
-    M.MARTS[name](_enriched(spark, root)).write.mode("overwrite").parquet(path)
+    notices = _enriched(spark, root) if name in READ_TWICE else P.enriched_notices(_raw(spark, root))
+    M.MARTS[name](notices).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -74,11 +79,11 @@ def clean_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, root: str) -> DataFrame:
-    return P.clean_contracts(_raw(spark, root)).select("row_no", *CL.FEATURE_COLUMNS)
+    return P.repaired_rows(_raw(spark, root)).select("row_no", *CL.FEATURE_COLUMNS)
 
 
 def cleaned_checks(spark: SparkSession, root: str) -> DataFrame:
-    return C.cleaned_checks(P.clean_contracts(_raw(spark, root)))
+    return C.cleaned_checks(P.repaired_rows(_raw(spark, root)))
 
 
 def cleaning_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +132,9 @@ def stream_award_updates(spark: SparkSession, root: str) -> DataFrame:
     """Streams the delta export into a fresh landing table and returns the table once the stream is read."""
     run = SS.new_run_dir(spark, "stream")
     U.init_landing(spark, X.read_stored_export(spark, X.table_path(root, "award_rows")), f"{run}/landing")
-    q = U.start_update_stream(spark, root, f"{run}/landing", f"{run}/checkpoint", file_pattern="award_updates.parquet")
+    # A pattern, because a stream reads a folder or a pattern but no path of a single file.
+    table = X.table_path(root, "award_updates")
+    q = U.start_update_stream(spark, f"{table[:-1]}[{table[-1]}]", f"{run}/landing", f"{run}/checkpoint")
     q.awaitTermination()
     return U.read_landing(spark, f"{run}/landing")
 
@@ -278,7 +285,10 @@ def procedure_share_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def procedure_share_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return PR.procedure_share_pivot(PR.procedure_share_by_year(_raw(spark, root)))
+    """The matrix in a session of its own that tells columns apart by case, as codes may differ only in that."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return PR.procedure_share_pivot(PR.procedure_share_by_year(_raw(exact, root)))
 
 
 def value_distribution(spark: SparkSession, root: str) -> DataFrame:

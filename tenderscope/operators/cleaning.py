@@ -107,15 +107,3 @@ def first_row_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     others = [c for c in df.columns if c != order_col]
     picked = df.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(order_col, *others)).alias("_first"))
     return picked.select(*[F.col(f"_first.{c}").alias(c) for c in df.columns])
-
-
-def clean_rows(raw: DataFrame, cap: float = S.VALUE_CAP, pad_cpv: bool = False) -> DataFrame:
-    """Cleaned award rows from raw export rows (as read by `read_raw_export`).
-
-    Drops the sparse columns, removes cancelled rows, lower-cases names, repairs
-    dates, values and vendor country, derives the features and flags the first
-    live row of each notice.
-    """
-    live = filter_cancelled(drop_sparse_columns(raw))
-    cleaned = engineer_features(repair_values(lower_case_names(live), cap), pad_cpv=pad_cpv)
-    return flag_first_award(cleaned, "id_notice_can", "row_no")

@@ -37,11 +37,12 @@ from tenderscope.sources.export import read_load_log
 
 def clean_contracts(raw: DataFrame, cap: float = S.VALUE_CAP, pad_cpv: bool = False) -> DataFrame:
     """Cleaned, typed award rows with derived features and a first-row flag per notice."""
-    repaired = _repaired(raw, cap, pad_cpv)
+    repaired = repaired_rows(raw, cap, pad_cpv)
     return flag_first_award(repaired, "id_notice_can", "row_no")
 
 
-def _repaired(raw: DataFrame, cap: float, pad_cpv: bool) -> DataFrame:
+def repaired_rows(raw: DataFrame, cap: float = S.VALUE_CAP, pad_cpv: bool = False) -> DataFrame:
+    """Cleaned, typed award rows with derived features, without the first-row flag."""
     live = filter_cancelled(drop_sparse_columns(raw))
     return engineer_features(repair_values(lower_case_names(live), cap), pad_cpv=pad_cpv)
 
@@ -76,7 +77,7 @@ def run_cleaning(
     """
     # The cleaned rows are these repaired rows plus the flag, so checking them
     # reads only the columns the checks name.
-    checks = spark.createDataFrame(C.cleaned_checks(_repaired(raw, cap, False)).collect(), C.CHECK_SCHEMA)
+    checks = spark.createDataFrame(C.cleaned_checks(repaired_rows(raw, cap, False)).collect(), C.CHECK_SCHEMA)
     C.enforce(checks)
     summary = cleaning_summary(raw).first()
     writer = clean_contracts(raw, cap).write.mode("overwrite")
@@ -154,8 +155,8 @@ def load_contracts(
 ) -> DataFrame:
     """Replaces the landing table with the cleaned rows, reconciles its row count and logs the load.
 
-    Returns the one row appended to the load log. The log at `log_path` is created
-    from `log_history_path` (earlier loads) when it does not exist yet. LOAD_ID is
+    Returns the one row appended to the load log. The log at `log_path` starts
+    as a copy of `log_history_path` (earlier loads); a copy that was stopped half way is made again. LOAD_ID is
     one more than the largest id already logged. A rerun replaces the landing
     table and appends exactly one more log row.
     """
@@ -164,7 +165,7 @@ def load_contracts(
     stored = tables.table_row_count(spark, landing_path)
     C.row_count_check(written, stored, table_name)
 
-    if not tables.path_exists(spark, log_path):
+    if not tables.path_exists(spark, f"{log_path}/_SUCCESS"):
         history = read_load_log(spark, log_history_path) if log_history_path else spark.createDataFrame([], S.LOAD_LOG_SCHEMA)
         history.write.mode("overwrite").parquet(log_path)
     next_id = int(read_load_log(spark, log_path).agg(F.coalesce(F.max("LOAD_ID"), F.lit(0)) + 1).first()[0])
@@ -179,6 +180,15 @@ def load_contracts(
     return read_load_log(spark, log_path).where(F.col("LOAD_ID") == next_id)
 
 
+def check_landing(landing: DataFrame, report_path: str) -> DataFrame:
+    """Tests the landing table's key columns, stores the results and stops the job if one failed.
+
+    All results are stored before `CheckFailed` is raised. A failed warning only shows there.
+    """
+    tables.write_dataset(C.source_checks(landing), report_path)
+    return C.enforce(landing.sparkSession.read.parquet(report_path))
+
+
 def last_load(log: DataFrame) -> DataFrame:
     """Per table (names compared without case, returned upper-case): number of loads and the latest load.
 
@@ -202,7 +212,7 @@ def last_load(log: DataFrame) -> DataFrame:
 
 def notices(raw: DataFrame) -> DataFrame:
     """Raw rows through cleaning and staging to one row per notice."""
-    return M.notices_from_cleaned(_repaired(raw, S.VALUE_CAP, False))
+    return M.notices_from_cleaned(repaired_rows(raw, S.VALUE_CAP, False))
 
 
 def enriched_notices(raw: DataFrame) -> DataFrame:
@@ -276,8 +286,10 @@ def merge_award_updates(base: DataFrame, updates: DataFrame, key: str = "ID_AWAR
     columns = base.columns
     winners = latest_versions(updates, key, ts)
 
+    # Only awards of the delta are grouped; the rest of the export passes by.
+    identified = base.where(F.col(key).isNotNull())
     existing = (
-        base.where(F.col(key).isNotNull())
+        identified.join(winners.select(key), key, "left_semi")
         .groupBy(key)
         .agg(F.min(order_col).alias("_first_pos"), F.max(ts).alias("_base_ts"))
     )
@@ -285,5 +297,6 @@ def merge_award_updates(base: DataFrame, updates: DataFrame, key: str = "ID_AWAR
     # An update applies unless the base already holds a version at least as new.
     applies = F.col("_base_ts").isNull() | (F.col(ts) > F.col("_base_ts"))
     applied = candidates.where(applies).withColumn(order_col, F.col("_first_pos")).select(*columns)
-    untouched = base.join(applied.select(key), key, "left_anti")
-    return untouched.select(*columns).unionByName(applied)
+    # Rows without an award id would meet in one task of the join, so they go round it.
+    untouched = identified.join(applied.select(key), key, "left_anti").select(*columns)
+    return untouched.unionByName(base.where(F.col(key).isNull())).unionByName(applied)

@@ -124,8 +124,6 @@ PROCEDURE_CATEGORIES: list[tuple[str, list[str]]] = [
     ("negotiated", ["COD", "INP"]),
 ]
 
-# The nine procedure codes the export documents.
-KNOWN_PROCEDURE_CODES: list[str] = ["AWP", "COD", "INP", "NIC", "NIP", "NOC", "NOP", "OPE", "RES"]
 
 # CPV division -> category name used by the marts.
 CPV_CATEGORY_NAMES: dict[str, str] = {

@@ -28,10 +28,6 @@ def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     return int(obs.get["rows"])
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def table_row_count(spark: SparkSession, path: str) -> int:
     """Row count of a stored table, answered from Parquet footers where possible."""
     return int(spark.read.parquet(path).agg(F.count(F.lit(1))).first()[0])

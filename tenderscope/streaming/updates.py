@@ -50,18 +50,14 @@ def start_update_stream(
     checkpoint_location: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
-    file_pattern: str | None = None,
 ) -> StreamingQuery:
-    """Streams delta-export Parquet files from the folder `updates_source` into the landing table.
+    """Streams delta-export Parquet files from `updates_source` into the landing table.
 
-    `file_pattern` (a glob on file names) picks the delta files when the folder
-    holds other files too. With `available_now`, the query reads what is there in
-    micro-batches and stops; otherwise it keeps running and picks up new files as
-    they land.
+    `updates_source` is a folder, such as a table of part files, or a path pattern. With
+    `available_now`, the query reads what is there in micro-batches and stops; otherwise
+    it keeps running and picks up new files as they land.
     """
     reader = spark.readStream.schema(S.UPDATE_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(updates_source)

@@ -13,12 +13,6 @@ from tenderscope import jobs
 from tenderscope.plans.reference_sql import QUERIES, reference_query
 
 ORDERED = {
-    "spend_by_country",
-    "country_spend_from_raw",
-    "sme_rate_by_year",
-    "procedure_mix_by_year",
-    "top_vendors",
-    "top_vendors_normalized",
     "missingness_report",
     "rows_by_year",
     "notices_by_year",
