@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -125,11 +126,13 @@ def _grow(rows: list[dict]) -> tuple[Condition, ...]:
 def learn_decision_list(rows: list[dict]) -> list[tuple[Condition, ...]]:
     """Rules that recognise bad documents, by sequential covering.
 
-    Each rule is grown on two thirds of the rows not yet covered and pruned on the rest, by
+    Each rule is grown on two thirds of the rows not yet covered (in seeded random order, so
+    that no pattern in the ids matters) and pruned on the rest, by
     leaving out last conditions while precision does not fall. Rules that are less than
     98 % right on all rows end the list, so doubtful documents pass.
     """
     rules: list[tuple[Condition, ...]] = []
+    rows = random.Random(1).sample(rows, len(rows))
     while sum(r["bad"] for r in rows) >= 5:
         growing, pruning = [r for i, r in enumerate(rows) if i % 3], rows[::3]
         rule = _grow(growing)
