@@ -16,7 +16,6 @@ from tenderscope.llm.textarrays import RollingHash, ranges, text_buffer, text_sl
 
 ANCHOR_BYTES = 64
 INDEX_BYTES = 1 << 20  # text in one index; a group of pieces is never divided
-WIDE_GROUP = 20_000  # pieces around one anchor from which they are compared string by string
 
 
 def _pieces(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
@@ -91,13 +90,14 @@ def _index_block(anchors: list, pieces: list, copies: list, texts: list, length:
         if key not in seen:
             seen.add(key)
             keep.append(i)
-    # A piece that occurs more than once enters the index twice, which is enough to show it.
-    laid = [texts[i] for i in keep] + [texts[i] for i in keep if copies[i] > 1]
+    laid = [texts[i] for i in keep]
     offsets = np.concatenate([[0], np.cumsum([len(t) for t in laid])])
-    raw = np.frombuffer(b"".join(laid), np.uint8)
-    repeated = RunIndex(raw, offsets).matching_statistics() >= length
-    first = offsets[len(keep)]
-    edge = np.flatnonzero(np.diff(np.concatenate([[False], repeated[:first], [False]]).astype(np.int8)))
+    repeated = RunIndex(np.frombuffer(b"".join(laid), np.uint8), offsets).matching_statistics() >= length
+    # Equal pieces are laid once; where there were several, every string of the piece repeats.
+    for k, i in enumerate(keep):
+        if copies[i] > 1:
+            repeated[offsets[k] : offsets[k + 1] - length + 1] = True
+    edge = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
     # No string starts in a piece's last length - 1 bytes, so runs end inside their piece.
     starts, ends = edge[::2], edge[1::2]
     owner = np.searchsorted(offsets, starts, side="right") - 1
@@ -166,8 +166,9 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     Texts are cut into pieces that meet at a common anchor if they share a string. Equal
     pieces are counted before they move, pieces alone under their anchor are dropped, and
     the text of the others goes, once for each distinct piece, to run-length indexes whose
-    matching statistics tell which strings repeat. Pieces under an anchor with very many
-    different surroundings are instead divided into single strings, grouped by hash.
+    matching statistics tell which strings repeat. All
+    different pieces under one anchor share an index, so its size grows with the number of
+    different surroundings in which one passage stands.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "repeated-text")
@@ -175,7 +176,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     cut = docs.where(F.octet_length("text") >= length).where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_cutter(length), "anchor long, piece long, doc_id long, start int, stop int")
     groups = cut.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "stop")).alias("at"))
     pieces = scratch.save(groups, "pieces", gathered=True)
-    shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("total"), F.count("*").alias("variants")).where("total > 1").select("anchor", "variants")
+    shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1").select("anchor")
     common = scratch.save(pieces.join(shared, "anchor"), "shared", gathered=True)
 
     wanted = common.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "piece", "copies", "at.start", "at.stop")).alias("wanted"))

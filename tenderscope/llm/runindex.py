@@ -11,17 +11,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def _dense(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the keys, and each key's rank from 1 (equal keys share one)."""
-    order = np.argsort(keys)
-    sorted_keys = keys[order]
-    new = np.empty(len(keys), np.int64)
-    new[:1] = 1
-    np.cumsum(sorted_keys[1:] != sorted_keys[:-1], out=new[1:])
-    new[1:] += 1
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = new
-    return order, ranks
+def _runs(sorted_keys: np.ndarray) -> np.ndarray:
+    """For each of the sorted keys, the place of the first that equals it."""
+    first = np.zeros(len(sorted_keys), np.int64)
+    first[1:] = np.where(sorted_keys[1:] != sorted_keys[:-1], np.arange(1, len(sorted_keys)), 0)
+    return np.maximum.accumulate(first)
 
 
 class RunIndex:
@@ -38,13 +32,20 @@ class RunIndex:
         for j in range(self.STEP):
             key = (key << np.uint64(8)) | np.where(self.left > j, padded[j : n + j], 0).astype(np.uint64)
         key = (key << np.uint64(8)) | np.minimum(self.left, self.STEP).astype(np.uint64)
-        _, ranks = _dense(key)
+        order = np.argsort(key)
+        ranks = np.empty(n, np.int64)  # how many suffixes are smaller as far as compared
+        ranks[order] = _runs(key[order])
         self.levels, depth = [(self.STEP, ranks)], self.STEP
         while depth < (lengths.max() if len(lengths) else 0):
-            after = np.zeros(n, np.int64)
-            far = np.flatnonzero(self.left > depth)
-            after[far] = ranks[far + depth]
-            _, ranks = _dense(ranks << 32 | after)
+            # Only suffixes that tie so far and go on are compared further.
+            tied = np.bincount(ranks, minlength=n)[ranks] > 1
+            open_ = np.flatnonzero(tied & (self.left >= depth))
+            after = np.where(self.left[open_] > depth, ranks[np.minimum(open_ + depth, n - 1)] + 1, 0)
+            pair = ranks[open_] << 32 | after
+            order = np.argsort(pair)
+            pair = pair[order]
+            ranks = ranks.copy()
+            ranks[open_[order]] = (pair >> 32) + _runs(pair) - _runs(pair >> 32)
             depth *= 2
             self.levels.append((depth, ranks))
         self.suffixes = np.argsort(ranks << 32 | np.arange(n))  # equal suffixes by position
