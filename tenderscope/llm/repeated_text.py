@@ -15,7 +15,7 @@ from tenderscope.llm.scratch import Scratch
 from tenderscope.llm.textarrays import RollingHash, ranges, text_buffer, text_slices
 
 ANCHOR_BYTES = 64
-INDEX_BYTES = 1 << 20  # text in one index; a group of pieces is never divided
+INDEX_BYTES = 1 << 16  # text in one index, so that its sorts stay in the cache; a group of pieces is never divided
 
 
 def _pieces(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
