@@ -88,7 +88,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     a new file.
     """
     scratch = Scratch(docs.sparkSession, "token-files")
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = scratch.save(ordered.mapInArrow(_writer(tokenizer, end_id, folder), "part int, file string, n_ids long"), "files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
