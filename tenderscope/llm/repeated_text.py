@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderscope.llm.runindex import RunIndex
@@ -15,7 +15,8 @@ from tenderscope.llm.scratch import Scratch
 from tenderscope.llm.textarrays import RollingHash, ranges, text_buffer, text_slices
 
 ANCHOR_BYTES = 64
-INDEX_BYTES = 1 << 16  # text in one index, so that its sorts stay in the cache; a group of pieces is never divided
+INDEX_BYTES = 1 << 16  # text in one index, so that its sorts stay in the cache
+MOST_PIECES = 512  # different pieces under one anchor that may share an index; larger groups are divided
 
 
 def _pieces(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
@@ -126,6 +127,34 @@ def _indexer(length: int):
     return index
 
 
+def _strings_of(length: int):
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each `length`-byte string of each piece: its place in the piece and its hash."""
+        for batch in batches:
+            for part in text_slices(batch, "bytes", 1 << 16):
+                raw, offsets = text_buffer(part.column("bytes"))
+                counts = np.diff(offsets) - length + 1
+                rows, places = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros(len(counts), np.int64), counts)
+                hashes = RollingHash(raw).all_of_length(length)[offsets[rows] + places]
+                yield pa.RecordBatch.from_arrays([*(part.column(x).take(pa.array(rows)) for x in ("anchor", "piece", "copies")), pa.array(places, pa.int32()), pa.array(hashes.view(np.int64))], names=["anchor", "piece", "copies", "place", "string"])
+
+    return split
+
+
+def _repeats_in_large_groups(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """What an index finds, for anchors with more pieces than one index should hold.
+
+    A piece is spread over its strings (as many as lie around one anchor at most), and these
+    are counted by hash, so that a passage in any number of surroundings is no single group.
+    """
+    strings = scratch.save(texts.mapInArrow(_strings_of(length), "anchor long, piece long, copies long, place int, string long"), "strings")
+    repeated = strings.groupBy("anchor", "string").agg(F.sum("copies").alias("total")).where("total > 1").select("anchor", "string")
+    inside = Window.partitionBy("anchor", "piece").orderBy("place")
+    places = strings.join(repeated, ["anchor", "string"]).dropDuplicates(["anchor", "piece", "place"])
+    runs = places.withColumn("run", F.col("place") - F.row_number().over(inside)).groupBy("anchor", "piece", "run")
+    return runs.agg(F.min("place").alias("lo"), (F.max("place") + 1).alias("hi")).drop("run")
+
+
 def _remover(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +181,7 @@ def _remover(length: int):
     return remove
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, length: int = 200, most_pieces: int = MOST_PIECES) -> DataFrame:
     """Cut from each text every byte covered by a `length`-byte string found elsewhere too.
 
     Texts are UTF-8 bytes; a null text counts as empty. A string repeats if it also starts
@@ -166,9 +195,9 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     Texts are cut into pieces that meet at a common anchor if they share a string. Equal
     pieces are counted before they move, pieces alone under their anchor are dropped, and
     the text of the others goes, once for each distinct piece, to run-length indexes whose
-    matching statistics tell which strings repeat. All
-    different pieces under one anchor share an index, so its size grows with the number of
-    different surroundings in which one passage stands.
+    matching statistics tell which strings repeat. The different pieces under one anchor
+    share an index. Where a passage stands in more than `most_pieces` different surroundings,
+    the strings of its pieces are counted across tasks instead, with the same result.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "repeated-text")
@@ -176,12 +205,18 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     cut = docs.where(F.octet_length("text") >= length).where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_cutter(length), "anchor long, piece long, doc_id long, start int, stop int")
     groups = cut.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "stop")).alias("at"))
     pieces = scratch.save(groups, "pieces", gathered=True)
-    shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1").select("anchor")
+    shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("total"), (F.count("*") > most_pieces).alias("large")).where("total > 1").select("anchor", "large")
     common = scratch.save(pieces.join(shared, "anchor"), "shared", gathered=True)
 
-    wanted = common.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "piece", "copies", "at.start", "at.stop")).alias("wanted"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts_of_pieces(length), "anchor long, piece long, copies long, bytes binary")
-    repeats = scratch.save(texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_indexer(length), "anchor long, piece long, lo int, hi int"), "repeats")
+    def texts_of(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "piece", "copies", "at.start", "at.stop")).alias("wanted"))
+        return docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts_of_pieces(length), "anchor long, piece long, copies long, bytes binary")
+
+    indexed = texts_of(common.where("not large")).repartition("anchor").sortWithinPartitions("anchor")
+    repeats = scratch.save(indexed.mapInArrow(_indexer(length), "anchor long, piece long, lo int, hi int"), "repeats")
+    large = common.where("large")
+    if not large.isEmpty():
+        repeats = repeats.union(scratch.save(_repeats_in_large_groups(texts_of(large), length, scratch), "large-repeats"))
 
     found = cut.join(repeats, ["anchor", "piece"]).groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("lo")).alias("from"), (F.col("start") + F.col("hi")).alias("to"))).alias("found"))
     joined = docs.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")

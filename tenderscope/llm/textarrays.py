@@ -46,8 +46,11 @@ def _power_table(base: int, n: int) -> np.ndarray:
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all rows end to end, and n + 1 row offsets; null counts as empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """Bytes of all rows (UTF-8 for text) end to end, and n + 1 row offsets; null counts as empty."""
+    if pa.types.is_binary(column.type):
+        column = pc.fill_null(column.cast(pa.large_binary()), b"")
+    else:
+        column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data is not None and len(column) else np.zeros(0, np.uint8)

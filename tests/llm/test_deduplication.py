@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tenderscope.llm.near_duplicates import near_duplicates
 from tenderscope.llm.repeated_text import remove_repeated_text
@@ -30,10 +31,11 @@ def test_classes_equal_brute_force(docs, corpus):
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in found.items()} == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
-def test_repeated_strings_equal_brute_force(docs, corpus):
+@pytest.mark.parametrize("most_pieces", [512, 1])
+def test_repeated_strings_equal_brute_force(docs, corpus, most_pieces):
     texts = {i: (t or "").encode() for i, t in corpus}
     seen = Counter(t[i : i + 200] for t in texts.values() for i in range(len(t) - 199))
-    found = {r["doc_id"]: r for r in remove_repeated_text(docs).collect()}
+    found = {r["doc_id"]: r for r in remove_repeated_text(docs, most_pieces=most_pieces).collect()}
     assert len(found) == len(texts)
     for i, text in texts.items():
         gone = np.zeros(len(text), bool)
