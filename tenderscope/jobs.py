@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderscope import session as SS
 from tenderscope.operators import cleaning as CL
 from tenderscope.operators import checks as C
+from tenderscope.plans import history as H
 from tenderscope.plans import models as M
 from tenderscope.plans import pipelines as P
 from tenderscope.plans import profiling as PR
@@ -110,6 +111,12 @@ def load_contracts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def load_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the rows that pass all error-level tests and returns the failures of those set aside."""
+    run = SS.new_run_dir(spark, "quarantine")
+    return P.load_with_quarantine(spark, _raw(spark, root), run, f"{run}/ted_contracts", f"{run}/quarantine", f"{run}/load_log", X.table_path(root, "load_log"))
+
+
 def source_checks(spark: SparkSession, root: str) -> DataFrame:
     landing = P.landing_rows(P.clean_contracts(_raw(spark, root)))
     return C.source_checks(landing)
@@ -128,6 +135,13 @@ def merge_award_updates(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def award_history(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the version history of every award and returns it."""
+    path = f"{SS.new_run_dir(spark, 'history')}/award_history"
+    H.award_history(_raw(spark, root), X.read_award_updates(spark, X.table_path(root, "award_updates"))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_award_updates(spark: SparkSession, root: str) -> DataFrame:
     """Streams the delta export into a fresh landing table and returns the table once the stream is read."""
     run = SS.new_run_dir(spark, "stream")
@@ -178,6 +192,17 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     return P.refresh_marts(spark, _raw(spark, root), SS.new_run_dir(spark, "marts"))
 
 
+def restate_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds the five marts with the delta export merged in and returns how spending changed."""
+    run = SS.new_run_dir(spark, "restated")
+    merged = H.merged_notices(merge_award_updates(spark, root))
+    merged.write.parquet(f"{run}/notices")
+    after = spark.read.parquet(f"{run}/notices")
+    for name, build in M.MARTS.items():
+        build(after).write.mode("overwrite").parquet(f"{run}/{name}")
+    return H.spending_change(P.enriched_notices(_raw(spark, root)), after)
+
+
 # Reports -------------------------------------------------------------------
 
 
@@ -268,6 +293,10 @@ def top_values(spark: SparkSession, root: str) -> DataFrame:
     return PR.top_values(_raw(spark, root))
 
 
+def notice_row_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return H.notice_row_conflicts(_staged(spark, root))
+
+
 def key_duplication(spark: SparkSession, root: str) -> DataFrame:
     return PR.key_duplication(_raw(spark, root))
 

@@ -4,18 +4,16 @@ Spark's `percentile`/`median` keep every distinct value of a group in one
 aggregation buffer, so a group holding a third of all rows would have to fit in
 one task. This operator computes the same interpolated quantiles from counts:
 
-1. Map each value to a fine, order-preserving bucket (about 16k buckets per
-   power of two) and count rows per (group, bucket). Partial aggregation makes
-   this cheap, and the number of buckets a group can occupy depends on the
-   spread of its values, not on its row count.
+1. Count rows per distinct value of each group, so that a value on very many rows
+   becomes one row. Map each to a fine, order-preserving bucket (about 16k buckets
+   per power of two) and add the counts up per (group, bucket). The number of buckets
+   a group can occupy depends on the spread of its values, not on its row count.
 2. A running sum over the bucket counts of each group gives every bucket's rank
    range; the buckets holding the wanted ranks are kept (at most two per
    quantile per group). This table is small, so Spark can broadcast it at run
    time when its measured size allows.
-3. Only values falling in those buckets are kept; they are counted per distinct
-   value (repeats collapse before the shuffle) and ranked exactly, and the two
-   ranks that straddle each quantile are interpolated linearly, as
-   `percentile` does.
+3. Only the counted values in those buckets are kept and ranked exactly, and the two
+   ranks that straddle each quantile are interpolated linearly, as `percentile` does.
 """
 
 from __future__ import annotations
@@ -69,10 +67,12 @@ def exact_quantiles(
     vals = (
         df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+        .groupBy(*keys, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", value_bucket(F.col("_v"), per_octave))
     )
 
-    per_bucket = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bc"))
+    per_bucket = vals.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     group = Window.partitionBy(*keys)
     running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.withColumn("_end", F.sum("_bc").over(running)).withColumn("_n", F.sum("_bc").over(group))
@@ -95,8 +95,7 @@ def exact_quantiles(
     )
 
     cond = [vals[k].eqNullSafe(targets[t]) for k, t in zip(keys, tkeys)] + [vals["_b"] == targets["_tb"]]
-    matched = vals.join(targets, cond).select(*[vals[k] for k in keys], vals["_b"], vals["_v"], targets["_start"], targets["_n"])
-    counted = matched.groupBy(*keys, "_b", "_v", "_start", "_n").agg(F.count(F.lit(1)).alias("_c"))
+    counted = vals.join(targets, cond).select(*[vals[k] for k in keys], vals["_b"], vals["_v"], vals["_c"], targets["_start"], targets["_n"])
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.withColumn("_hi", F.col("_start") + F.sum("_c").over(in_bucket)).withColumn("_lo", F.col("_hi") - F.col("_c"))
 

@@ -6,6 +6,7 @@ executors; only counts, check results and one-row metadata reach the Spark drive
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ from tenderscope.plans import reports as R
 from tenderscope.sources import tables
 from tenderscope.sources.export import read_load_log
 
+LOG = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------------------
 # Cleaning
@@ -189,6 +192,38 @@ def check_landing(landing: DataFrame, report_path: str) -> DataFrame:
     return C.enforce(landing.sparkSession.read.parquet(report_path))
 
 
+def split_failing_rows(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows that pass the error-level tests, and the others with an array of failures.
+
+    A row fails 'not_null' on a missing notice id, year or buyer country and 'year_range' on
+    a publication year outside the covered ones.
+    """
+    required = [c for c, severity in C.SOURCE_NOT_NULL if severity == "error"]
+    tests = [("not_null", c, F.col(c.lower()).isNull()) for c in required]
+    tests.append(("year_range", "YEAR", ~F.col("year").between(S.FIRST_YEAR, S.LAST_YEAR)))
+    found = F.array(*[F.when(failed, F.struct(F.lit(check).alias("check"), F.lit(column).alias("column"))) for check, column, failed in tests])
+    tested = cleaned.withColumn("failures", F.filter(found, lambda x: x.isNotNull()))
+    return tested.where(F.size("failures") == 0).drop("failures"), tested.where(F.size("failures") > 0)
+
+
+def load_with_quarantine(spark: SparkSession, raw: DataFrame, run_path: str, landing_path: str, quarantine_path: str, log_path: str, log_history_path: str | None = None) -> DataFrame:
+    """Loads the cleaned rows that pass the error-level tests and sets the others aside.
+
+    The first row of each notice is flagged among the loaded rows. The test results,
+    warnings included, are stored under `run_path` before the landing table is replaced; an
+    error that is left stops the load there. Returns one row per failed test of a row.
+    """
+    good, bad = split_failing_rows(repaired_rows(raw))
+    tables.write_dataset(bad, quarantine_path)
+    tables.write_dataset(flag_first_award(good, "id_notice_can", "row_no"), f"{run_path}/passing")
+    checks = check_landing(landing_rows(spark.read.parquet(f"{run_path}/passing")), f"{run_path}/checks")
+    for r in checks.where("not passed").collect():
+        LOG.warning("%s: %d loaded rows fail %s", r["column"], r["failures"], r["check"])
+    load_contracts(spark, f"{run_path}/passing", landing_path, log_path, log_history_path)
+    failed = spark.read.parquet(quarantine_path).select("row_no", "id_notice_can", F.inline("failures"))
+    return failed.select("row_no", "check", "column", "id_notice_can")
+
+
 def last_load(log: DataFrame) -> DataFrame:
     """Per table (names compared without case, returned upper-case): number of loads and the latest load.
 
