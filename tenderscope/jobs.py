@@ -61,6 +61,11 @@ def export_head(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     return X.export_head(_raw(spark, root), n)
 
 
+def csv_export_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the export as CSV and returns what is read back, once no row differs."""
+    return P.csv_round_trip(_raw(spark, root), SS.new_run_dir(spark, "csv"))
+
+
 def union_extracts(spark: SparkSession, root: str) -> DataFrame:
     rows = X.read_stored_export(spark, X.table_path(root, "award_rows"))
     updates = X.read_award_updates(spark, X.table_path(root, "award_updates"))

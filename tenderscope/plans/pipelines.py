@@ -29,7 +29,7 @@ from tenderscope.operators.cleaning import (
 from tenderscope.plans import models as M
 from tenderscope.plans import reports as R
 from tenderscope.sources import tables
-from tenderscope.sources.export import read_load_log
+from tenderscope.sources.export import number_in_file_order, read_csv_export, read_load_log, write_csv_export
 
 LOG = logging.getLogger(__name__)
 
@@ -133,6 +133,26 @@ def export_encoding(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(*cols)
 
 
+def csv_round_trip(raw: DataFrame, run_path: str, rows_per_file: int = 500_000) -> DataFrame:
+    """Writes the export as CSV without row numbers, reads it back and compares every row.
+
+    Rows that differ are stored under `run_path` and stop the job. Returns the rows read,
+    with their place in the files as FILE_POSITION.
+    """
+    spark = raw.sparkSession
+    write_csv_export(raw, f"{run_path}/csv", rows_per_file)
+    read_csv_export(spark, f"{run_path}/csv").withColumnRenamed("ROW_NO", "FILE_POSITION").write.parquet(f"{run_path}/read")
+    raw.orderBy("ROW_NO").write.parquet(f"{run_path}/source")
+    back = spark.read.parquet(f"{run_path}/read")
+    source = number_in_file_order(spark.read.parquet(f"{run_path}/source"), "FILE_POSITION")
+
+    values = [c for c in raw.columns if c != "ROW_NO"]
+    pair = [df.select("FILE_POSITION", F.struct(*values).alias(name)) for df, name in ((source, "written"), (back, "found"))]
+    differing = pair[0].join(pair[1], "FILE_POSITION", "full").where(~F.col("written").eqNullSafe(F.col("found")))
+    C.row_count_check(0, tables.write_dataset(differing, f"{run_path}/differing"), "rows changed by CSV")
+    return back.select("FILE_POSITION", *values)
+
+
 # ---------------------------------------------------------------------------
 # Loading
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,29 @@ def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
     return null_missing_values(read_stored_export(spark, path))
 
 
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Adds the 1-based place of each row in the files that `rows` reads, file by file by name.
+
+    `rows` must come straight from a file reader. A task reads each stretch of a file from
+    start to end, so only the stretches are counted and put in order, never the rows.
+    """
+    placed = rows.withColumns({"_file": F.col("_metadata.file_path"), "_from": F.col("_metadata.file_block_start"), "_id": F.monotonically_increasing_id()})
+    stretches = placed.groupBy("_file", "_from").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file", "_from").rowsBetween(Window.unboundedPreceding, -1))
+    stretches = stretches.withColumn("_before", F.coalesce(before, F.lit(0))).drop("_n")
+    place = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return placed.join(stretches, ["_file", "_from"]).select(place.cast("bigint").alias(name), *[F.col(f"`{c}`") for c in rows.columns])
+
+
+def write_csv_export(rows: DataFrame, path: str, rows_per_file: int = 500_000, order_col: str = "ROW_NO") -> None:
+    """Writes rows as CSV files with a header, in export order but without its column.
+
+    Every value is quoted and quotes inside are doubled, so that any text survives.
+    """
+    options = {"header": True, "quoteAll": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": rows_per_file}
+    rows.orderBy(order_col).drop(order_col).write.options(**options).csv(path)
+
+
 def read_csv_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The raw export from CSV with a header, typed like the Parquet export.
 
@@ -52,11 +75,17 @@ def read_csv_export(spark: SparkSession, path: str, multiline: bool = True) -> D
     number becomes null. Quoted fields may hold commas, doubled quotes and line
     breaks when `multiline` is on (such a file is read by one task per file, so
     convert it to Parquet once). Columns the export does not declare pass through as text.
+    A file without ROW_NO gets it from the order of its rows.
     """
     raw = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline).option("inferSchema", False).csv(path)
+    if "ROW_NO" not in raw.columns:
+        raw = number_in_file_order(raw, "ROW_NO")
     declared = {n: t for n, t in S.RAW_COLUMNS}
     cols = []
-    for name in raw.columns:
+    for name, kind in raw.dtypes:
+        if kind != "string":  # the row number just given
+            cols.append(F.col(name))
+            continue
         text = missing_token_to_null(F.col(f"`{name}`"))
         t = declared.get(name)
         if t is None or isinstance(t, T.StringType):

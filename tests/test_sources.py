@@ -6,8 +6,10 @@ import os
 import tempfile
 
 from compare import data_dir
+from rows import raw_frame
 
 from tenderscope import jobs
+from tenderscope.plans.pipelines import clean_contracts, csv_round_trip
 from tenderscope.sources import export as X
 
 
@@ -46,3 +48,13 @@ def test_union_keeps_every_row(spark):
     union = jobs.union_extracts(spark, root)
     assert union.count() == rows + updates
     assert union.columns[0] == "ROW_NO" and union.columns[-1] == "EXPORTED_AT"
+
+
+def test_csv_keeps_every_value_and_the_row_order(spark, tmp_path):
+    titles = ['a,"b"', " outer ", "two\nlines", "cr\r\nlf", "back\\slash", 'end\\"', "é", None, "same", "same", "#x", "'"]
+    rows = [dict(ROW_NO=10 * (99 - i), TITLE=t, VALUE_EURO=0.1 + i, ID_NOTICE_CAN=5) for i, t in enumerate(titles)]
+    back = csv_round_trip(raw_frame(spark, rows).repartition(3), str(tmp_path / "run"), rows_per_file=2)
+    assert [r["TITLE"] for r in back.orderBy("FILE_POSITION").collect()] == titles[::-1]
+    assert [r["FILE_POSITION"] for r in back.orderBy("FILE_POSITION").collect()] == list(range(1, len(titles) + 1))
+    first = clean_contracts(X.read_csv_export(spark, str(tmp_path / "run/csv"))).where("is_first_award").collect()
+    assert [r["row_no"] for r in first] == [1]
