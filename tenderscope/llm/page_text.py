@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from tenderscope.llm.labelled_pages import PAGES
 
-# Elements whose content is never page text.
-SILENT = "script|style|template|noscript|svg|math|iframe|object|textarea|title|select|button|audio|video|canvas"
+# Elements whose content is never page text. That of RAW ones holds no tags, only their end.
+RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
+SILENT = {"template", "svg", "math", "object", "select", "button", "audio", "video", "canvas"}
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?:(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[^>]*>)|</?[!?][^>]*>",
     re.S | re.I,
 )
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
+# A slash at the end that belongs to a value without quotes, so that it closes nothing.
+VALUE_SLASH = re.compile(r"=\s*[^\s\"'>]*/\Z")
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
@@ -52,12 +55,50 @@ def _place(tag: str, attributes: str, outer: int) -> int:
     return 1 if tag in MAIN else outer
 
 
+def _markup(page: str) -> list[tuple[int, int, re.Match | None]]:
+    """Start, end and match of each tag; a silent element with its content is one entry without match.
+
+    An element that never ends hides no other elements, unless it is a raw one: there
+    browsers, too, take the rest of the page for its content.
+    """
+    found: list[tuple[int, int, re.Match | None]] = []
+    opened: dict[str, list[tuple[int, re.Match]]] = {tag: [] for tag in SILENT}
+    endless, at = False, 0
+    while m := MARKUP.search(page, at):
+        at = m.end()
+        tag = (m["tag"] or "").lower()
+        attributes = m["attributes"] or ""
+        empty = attributes.endswith("/") and not VALUE_SLASH.search(attributes)
+        if tag in RAW and not m["close"] and not empty:
+            end = None if tag == "noscript" and endless else RAW_END[tag].search(page, at)
+            if end or tag != "noscript":
+                at = end.end() if end else len(page)
+            else:
+                endless = True
+            found.append((m.start(), at, None))
+        elif tag in SILENT and m["close"]:
+            while opened[tag]:
+                i, start = opened[tag].pop()
+                if i < len(found) and found[i][2] is start:  # else it lies in an element that has ended
+                    found[i:] = [(start.start(), at, None)]
+                    break
+            else:
+                found.append((m.start(), at, None))
+        elif tag in SILENT and not (empty and tag in ("svg", "math")):
+            opened[tag].append((len(found), m))
+            found.append((m.start(), at, m))
+        else:
+            found.append((m.start(), at, m))
+    return found
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks with text, in page order; broken markup is read as far as it goes."""
     blocks: list[Block] = []
     parts: list[str] = []
     open_: list[tuple[str, int, bool]] = []
     links, linked = 0, 0
+    label = False  # in a button or list of choices without end, which is taken to end at the next block
 
     def flush() -> None:
         nonlocal linked
@@ -70,17 +111,19 @@ def text_blocks(page: str) -> list[Block]:
 
     def text(piece: str) -> None:
         nonlocal linked
-        if piece:
+        if piece and not label:
             parts.append(piece)
             if links:
                 linked += len(piece.split())
 
     at = 0
-    for m in MARKUP.finditer(page):
-        text(page[at : m.start()])
-        at = m.end()
-        tag = (m["tag"] or "").lower()
-        if not tag:
+    for start, end, m in _markup(page):
+        text(page[at:start])
+        at = end
+        tag = (m["tag"] or "").lower() if m and m["attributes"] is not None else ""
+        if tag in ("button", "select"):
+            label = True
+        if not tag or tag in RAW or tag in SILENT:
             continue
         if tag == "a":
             links = 0 if m["close"] else 1
@@ -88,6 +131,7 @@ def text_blocks(page: str) -> list[Block]:
             if tag == "br":
                 parts.append(" ")
             continue
+        label = label and tag in ("option", "optgroup")
         flush()
         links = 0
         if m["close"]:

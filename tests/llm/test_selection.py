@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenderscope.llm.chat import format_conversations
 from tenderscope.llm.nearest_vectors import nearest_vectors
-from tenderscope.llm.page_text import extract_main_text
+from tenderscope.llm.page_text import extract_main_text, text_blocks
 from tenderscope.llm.quality_rules import judge_quality, learn_decision_list, text_statistics
 from tenderscope.llm.sharding import shard_by_mixture
 
@@ -61,6 +61,15 @@ def test_page_text_leaves_out_what_stands_beside(spark):
     assert found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize(
+    "before",
+    ["<video-js id=v></video-js>", "<button-group></button-group>", "<svg class='i'/>", "<svg><title/></svg>", "<select><option>A<option>B", "<button>Menu", "<div><button>Menu</div>", "<object data=x>", "<audio src=x>", "<noscript>", "</button>", "<template><article>no</article></template>", "<svg><text>no</text></svg>", "<script>'<svg>'</script>"],
+)
+def test_silent_elements_hide_only_their_content(before):
+    blocks = text_blocks(f"<body>{before}<article><p>Good food.</p></article><button>Share</button><p>End<script>no")
+    assert [b.text for b in blocks] == ["Good food.", "End"]
+
+
 def test_shards_share_rows_and_sources_evenly(spark):
     rows = spark.range(1003).select("id", F.when(F.col("id") < 600, "hot").when(F.col("id") < 1000, "other").alias("source"), F.lit(1).alias("slot"))
     found = shard_by_mixture(rows, 8).collect()
