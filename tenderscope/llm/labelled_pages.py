@@ -26,4 +26,7 @@ PAGES = [
     """<body><article data-main><p>Read <a href="/all">all parts of this long story here</a></p><p><a href="/next">Next part of the story</a></p></article></body>""",
     """<body><div><a href="/n">News</a></div><div><a href="/w">Weather today</a></div><div><a href="/j">Jobs</a></div><div data-main><h2>Road closed</h2><p>The coast road is closed from Monday while workers secure the cliff above the second tunnel.</p><p>Buses go round by the hill.</p></div><div><a href="/top">Back to top</a></div><div><a href="/all">All news of this week</a></div></body>""",
     """<body><div><a href="/">Index</a></div><div><a href="/b">Birds of the marsh</a></div><div data-main><p>Herons stand still for an hour and then strike faster than the eye can follow.</p><p>They nest early.</p></div><div><a href="/f">Fish</a></div><div><a href="/g">Frogs and newts</a></div></body>""",
+    """<body><div class="content has-sidebar no-comments"><article data-main><h1>Bees in winter</h1><p>The bees form a ball around their queen and take turns at keeping its outside warm.</p><p>They do not sleep.</p></article><div class="sidebar"><article><p>Ten flowers that every bee in your garden will be glad to find in spring.</p></article></div></div></body>""",
+    """<body><div class="layout sidebar-right"><main data-main><h1>Night buses</h1><p>From Friday the last bus leaves the station at two and stops at every corner on its way.</p><p>Tickets cost the same.</p></main><div class="related-posts"><p>Why the tram line to the harbour will not be ready before the end of next year.</p></div></div></body>""",
+    """<body><div class="page with-banner hidden md:block"><div class="banner">Order before noon and your parcel leaves our house on the very same day.</div><div data-main><h1>Mending a net</h1><p>Cut the torn meshes back to whole knots and start again from the upper left corner.</p><p>Pull each knot tight.</p></div></div></body>""",
 ]

@@ -27,10 +27,14 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 MAIN = {"article", "main"}
-# Words in class, id or role that tell of something beside the article.
+# Names in class, id or role that tell of something beside the article.
 BESIDE = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disclaimer", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+COMMENTS = {"comment", "comments"}
+# What follows one of these in a name is what the element has, lacks or is about, not what it is.
+ABOUT = {"has", "no", "not", "with", "without", "tag", "category"}
+# Last parts of a name that leave open what the element is: related-posts, share-buttons.
+GENERAL = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "card", "cards", "column", "container", "content", "form", "group", "holder", "icons", "image", "inner", "item", "items", "label", "left", "link", "links", "list", "panel", "post", "posts", "right", "section", "signup", "slot", "stories", "text", "title", "top", "unit", "wrap", "wrapper"}
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 @dataclass
@@ -44,15 +48,54 @@ class Block:
     marked: bool  # inside an element with the attribute data-main
 
 
-def _place(tag: str, attributes: str, outer: int) -> int:
-    """Where an element's content stands; what lies in a part beside the article stays there."""
-    if outer < 0 or tag in ASIDE or tag == "header" and outer == 0:
-        return -1
+def _kind(name: str) -> str:
+    """The part of a class name, id or role that says what an element is."""
+    parts = [x for x in re.split(r"[^a-z0-9]+", name.split("--")[0]) if x]
+    parts = parts[: next((i for i, x in enumerate(parts) if x in ABOUT), len(parts))]
+    while len(parts) > 1 and (parts[-1] in GENERAL or parts[-1].isdigit()):
+        parts.pop()
+    return parts[-1] if parts else ""
+
+
+def _place(tag: str, attributes: str, outer: tuple[int, int]) -> tuple[int, int]:
+    """Where an element's content stands: its place, and how many parts around it are named
+    as beside the article but may be wrappers of it.
+
+    An article inside such parts may be the page's own. What lies in comments, in hidden
+    elements, in elements for other things or in a named part of an article stays beside.
+    """
+    place, wrappers = outer
+    if outer == (-1, 0) or tag in ASIDE or tag == "header" and place < 1:
+        return -1, 0
     if attributes and tag not in ("html", "body"):
-        names = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(m).lower())}
-        if names & BESIDE or HIDDEN.search(attributes):
-            return -1
-    return 1 if tag in MAIN else outer
+        values = {}
+        for name, *value in ATTRIBUTE.findall(attributes):
+            values.setdefault(name.lower(), "".join(value).lower())
+        if "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", values.get("style", "")):
+            return -1, 0
+        kinds = {_kind(x) for key in ("class", "id", "role") for x in values.get(key, "").split()} & BESIDE
+        if kinds & COMMENTS or kinds and place == 1:
+            return -1, 0
+        if kinds and tag != "main":
+            place, wrappers = -1, wrappers + 1
+    return (1 if tag in MAIN else place), wrappers
+
+
+def _settle(blocks: list[Block], wrappers: list[int]) -> None:
+    """Decide on articles inside parts named as beside the article.
+
+    They are the page's own if no article stands outside and they hold more words than what
+    does; else they are teasers and the like. Those in the fewest such parts come first.
+    """
+    inside = [n for b, n in zip(blocks, wrappers) if b.place == 1]
+    least = min(inside, default=0)
+    if least:
+        words = sum(b.words for b, n in zip(blocks, wrappers) if b.place == 1 and n == least)
+        if words <= sum(b.words for b in blocks if b.place == 0):
+            least = 0
+    for b, n in zip(blocks, wrappers):
+        if b.place == 1 and n != least:
+            b.place = -1
 
 
 def _markup(page: str) -> list[tuple[int, int, re.Match | None]]:
@@ -96,7 +139,8 @@ def text_blocks(page: str) -> list[Block]:
     """The page's blocks with text, in page order; broken markup is read as far as it goes."""
     blocks: list[Block] = []
     parts: list[str] = []
-    open_: list[tuple[str, int, bool]] = []
+    wrappers: list[int] = []
+    open_: list[tuple[str, tuple[int, int], bool]] = []
     links, linked = 0, 0
     label = False  # in a button or list of choices without end, which is taken to end at the next block
 
@@ -104,7 +148,8 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         words = html.unescape("".join(parts)).split()
         if words:
-            _, place, marked = open_[-1] if open_ else ("", 0, False)
+            _, (place, around), marked = open_[-1] if open_ else ("", (0, 0), False)
+            wrappers.append(around)
             blocks.append(Block(" ".join(words), len(words), min(linked, len(words)), place, marked))
         parts.clear()
         linked = 0
@@ -142,10 +187,11 @@ def text_blocks(page: str) -> list[Block]:
         elif tag not in EMPTY:
             if open_ and (open_[-1][0] == "p" or open_[-1][0] == tag == "li"):
                 open_.pop()  # these end where the next block begins
-            _, outer, marked = open_[-1] if open_ else ("", 0, False)
+            _, outer, marked = open_[-1] if open_ else ("", (0, 0), False)
             open_.append((tag, _place(tag, m["attributes"], outer), marked or "data-main" in m["attributes"]))
     text(page[at:])
     flush()
+    _settle(blocks, wrappers)
     return blocks
 
 

@@ -70,6 +70,21 @@ def test_silent_elements_hide_only_their_content(before):
     assert [b.text for b in blocks] == ["Good food.", "End"]
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "no-comments", "page with-banner", "x hidden md:block", "layout sidebar-right", "layout--sidebar", "sidebar", "post tag-cookies", 'x" data-id="search'])
+def test_wrappers_named_after_other_parts_keep_the_article(spark, names):
+    article = "<article><h1>Fish</h1><p>Good food is served here every day until nine in the evening.</p><div class='share-buttons'>Share this page</div></article>"
+    beside = "<div class='related-posts'><article><p>Where to eat on the other side of the river this summer.</p></article></div><div id='comments'><article>I liked it.</article></div>"
+    frame = spark.createDataFrame([(1, f'<body><div class="{names}">{article}{beside}</div></body>')], "page_id long, html string")
+    assert extract_main_text(frame).first()["text"] == "Fish Good food is served here every day until nine in the evening."
+
+
+def test_parts_beside_stay_beside():
+    """Teasers do not become the article of a page without article elements."""
+    story = "<div><p>The ferry leaves at noon and comes back when the tide allows it.</p></div>"
+    for part in ("<div class='sidebar'><article>Ten quiet beaches</article></div>", "<div id='comments'><article>I liked it.</article></div>", "<div hidden><main>Menu</main></div>", "<aside><article>More</article></aside>", "<div class='site-footer'>Imprint</div>"):
+        assert [b.place for b in text_blocks(f"<body>{story}{part}</body>")] == [0, -1]
+
+
 def test_shards_share_rows_and_sources_evenly(spark):
     rows = spark.range(1003).select("id", F.when(F.col("id") < 600, "hot").when(F.col("id") < 1000, "other").alias("source"), F.lit(1).alias("slot"))
     found = shard_by_mixture(rows, 8).collect()
