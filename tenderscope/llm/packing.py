@@ -87,7 +87,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[dict[
 
     `histogram` counts pieces by length, so the plan's cost depends on `capacity`, not on
     the corpus. Patterns are fitted to it and rounded down a few times over; best fit
-    decreasing packs what is left.
+    decreasing packs what is left, all equal sequences at once.
     """
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in histogram.items():
@@ -103,25 +103,26 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[dict[
                 plan.append((patterns[k], int(n)))
                 for length, m in patterns[k].items():
                     counts[length] -= n * m
-    open_, sets, gaps = defaultdict(list), [], 0  # sequences by gap; bit g of gaps: one has gap g
+    open_, gaps = defaultdict(list), 0  # equal sequences and their number, by gap; bit g of gaps: some have gap g
     for length in np.flatnonzero(counts)[::-1].tolist():
-        for _ in range(int(counts[length])):
+        left = int(counts[length])
+        while left:
             fitting = gaps >> length
-            gap = length + (fitting & -fitting).bit_length() - 1 if fitting else capacity
             if fitting:
-                k = open_[gap].pop()
-                if not open_[gap]:
-                    gaps ^= 1 << gap
+                gap = length + (fitting & -fitting).bit_length() - 1
+                pattern, n = open_[gap].pop()
             else:
-                k = len(sets)
-                sets.append(defaultdict(int))
-            sets[k][length] += 1
-            open_[gap - length].append(k)
-            gaps |= 1 << (gap - length)
-    same = defaultdict(int)
-    for s in sets:
-        same[tuple(s.items())] += 1
-    return plan + [(dict(s), n) for s, n in same.items()]
+                gap, pattern, n = capacity, {}, left
+            each = min(gap // length, left)  # the fullest sequence that fits takes pieces until none fits
+            filled = min(n, left // each)
+            if fitting and filled < n:
+                open_[gap].append((pattern, n - filled))
+            elif fitting and not open_[gap]:
+                gaps ^= 1 << gap
+            open_[gap - each * length].append((pattern | {length: each}, filled))
+            gaps |= 1 << (gap - each * length)
+            left -= each * filled
+    return plan + [x for same_gap in open_.values() for x in same_gap]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:

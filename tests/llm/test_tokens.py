@@ -68,6 +68,14 @@ def test_plan_is_near_a_known_optimum():
     assert sum(n for _, n in plan_sequences(histogram, 4096)) <= 2010
 
 
+def test_plan_costs_no_more_for_more_pieces():
+    """Pieces longer than half a sequence fill none exactly, so best fit places them all."""
+    many = 10**12
+    plan = plan_sequences({3000: many, 2500: 2 * many, 1000: many, 300: 7}, 4096)
+    assert sum(n for _, n in plan) == 3 * many
+    assert sum(n * pattern.get(300, 0) for pattern, n in plan) == 7
+
+
 def test_plan_uses_each_piece_once_and_rejects_long_ones(spark):
     histogram = {4096: 3, 2000: 5000, 1: 10, 900: 7001, 196: 1}
     used = {}
