@@ -30,7 +30,9 @@ def shard_by_mixture(rows: DataFrame, n_shards: int, source: str = "source", see
 
     Rows of each source are shuffled by a seeded hash and ranked; all rows are then sorted
     by their rank as a fraction of their source, and the order is cut into equal stretches.
-    So every shard holds every source in the proportion of the whole.
+    So every shard holds every source in the proportion of the whole. Ranks start at a
+    fraction drawn for each source, so that many small sources spread over the whole order
+    instead of meeting at the same few fractions.
 
     Returns the input's columns with shard and slot (gapless from 0 in each shard). A null
     source counts as a source of its own. Repeated rows are dealt like any others. Columns
@@ -45,7 +47,8 @@ def shard_by_mixture(rows: DataFrame, n_shards: int, source: str = "source", see
     keyed = rows.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))).withColumn("_hash", F.xxhash64(F.lit(seed), *columns))
     ranked, sizes = _numbered(keyed, "_rank", ["_source"], F.shiftrightunsigned("_hash", 52), ["_hash"])
     totals = sizes.groupBy("_source").agg(F.sum("_n").alias("_all"))
-    mixed = ranked.join(totals, "_source").withColumn("_at", (F.col("_rank") + 0.5) / F.col("_all"))
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_source"), 11) / F.lit(float(1 << 53))
+    mixed = ranked.join(totals, "_source").withColumn("_at", (F.col("_rank") + start) / F.col("_all"))
     mixed = scratch.save(mixed.drop("_rank", "_all"), "ranked", gathered=True)
     n = mixed.count()
     placed, _ = _numbered(mixed, "_place", [], F.floor(F.col("_at") * SLICES).cast("int"), ["_at", "_source", "_hash"])

@@ -96,6 +96,15 @@ def test_shards_share_rows_and_sources_evenly(spark):
     assert shard_by_mixture(rows.where("false"), 8).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    """Sources of one or two rows each, beside a large one."""
+    rows = spark.range(8000).select("id", F.when(F.col("id") < 4000, "hot").when(F.col("id") < 6000, F.col("id").cast("string")).otherwise(F.floor(F.col("id") / 2).cast("string")).alias("source"))
+    found = shard_by_mixture(rows, 8).groupBy("shard").agg(F.count("*").alias("n"), F.count_if(F.expr("id < 4000")).alias("hot"), F.count_if(F.expr("id between 4000 and 5999")).alias("single")).collect()
+    assert len(found) == 8
+    for r in found:
+        assert r["n"] == 1000 and abs(r["hot"] - 500) < 80 and abs(r["single"] - 250) < 80
+
+
 @pytest.mark.parametrize("dims", [3, 32])
 def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark, dims):
     rng = np.random.default_rng(dims)
