@@ -33,8 +33,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character that a cut divides goes as a whole. All documents stay, if only in part.
     """
-    cut = remove_repeated_text(docs, length=200)
-    text = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit(""))
+    cut = remove_repeated_text(docs, length=200, whole_characters=True)
+    text = F.col("kept_bytes").cast("string")
     changed = F.col("n_removed") > 0
     return cut.withColumn("text", F.when(changed, text).otherwise(F.col("text"))).withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 

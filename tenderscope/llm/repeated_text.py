@@ -155,7 +155,16 @@ def _repeats_in_large_groups(texts: DataFrame, length: int, scratch: Scratch) ->
     return runs.agg(F.min("place").alias("lo"), (F.max("place") + 1).alias("hi")).drop("run")
 
 
-def _remover(length: int):
+def _whole_characters(text: bytes, lo: int, hi: int) -> tuple[int, int]:
+    """The byte range widened to whole UTF-8 characters."""
+    while 0 < lo and text[lo] & 0xC0 == 0x80:
+        lo -= 1
+    while hi < len(text) and text[hi] & 0xC0 == 0x80:
+        hi += 1
+    return lo, hi
+
+
+def _remover(length: int, whole_characters: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
@@ -165,6 +174,8 @@ def _remover(length: int):
                 parts, cuts = [], []
                 for x in sorted((f["from"], f["to"]) for f in found.as_py() or ()):
                     lo, hi = x[0], min(x[1] - 1 + length, len(text))
+                    if whole_characters:
+                        lo, hi = _whole_characters(text, lo, hi)
                     if cuts and lo <= cuts[-1][1]:
                         cuts[-1][1] = max(hi, cuts[-1][1])
                     else:
@@ -181,12 +192,14 @@ def _remover(length: int):
     return remove
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 200, most_pieces: int = MOST_PIECES) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, length: int = 200, most_pieces: int = MOST_PIECES, whole_characters: bool = False) -> DataFrame:
     """Cut from each text every byte covered by a `length`-byte string found elsewhere too.
 
     Texts are UTF-8 bytes; a null text counts as empty. A string repeats if it also starts
     at any other place of any text, the same text included; overlaps count, and all
-    occurrences go. Strings are judged on the input, not on what is left.
+    occurrences go. Strings are judged on the input, not on what is left. With
+    `whole_characters`, a character that a cut would divide goes too, so that what is left
+    is text again.
 
     Returns the input's columns and kept_bytes (what is left, end to end), n_removed, and
     removed (list of byte ranges start, end). A column of the input with one of these names
@@ -221,4 +234,4 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, most_pieces: int =
     found = cut.join(repeats, ["anchor", "piece"]).groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("lo")).alias("from"), (F.col("start") + F.col("hi")).alias("to"))).alias("found"))
     joined = docs.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields) + ", kept_bytes binary, n_removed long, removed array<struct<start: long, end: long>>"
-    return joined.mapInArrow(_remover(length), schema)
+    return joined.mapInArrow(_remover(length, whole_characters), schema)

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_repeated_passages
 from tenderscope.llm.near_duplicates import near_duplicates
 from tenderscope.llm.repeated_text import remove_repeated_text
 from tenderscope.llm.runindex import RunIndex
@@ -47,6 +48,18 @@ def test_repeated_strings_equal_brute_force(docs, corpus, most_pieces):
         assert found[i]["node"] == "n"
 
 
+def test_cuts_leave_whole_characters_and_the_rest_as_it_is(spark, corpus):
+    """The characters around the passage differ but share a byte with each other.
+
+    The replacement character in the first text is put there for the test.
+    """
+    passage = corpus[0][1][:100] + corpus[1][1][:120]
+    texts = ["a\ufffd \u00e9" + passage + "\u00e9 b", "c \u0129" + passage + "\u00e8 d", "e\ufffd"]
+    rows = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in drop_repeated_passages(spark, rows, "").collect()}
+    assert found == {0: ("a\ufffd  b", 5), 1: ("c  d", 4), 2: ("e\ufffd", 2)}
+
+
 def test_matching_statistics_equal_brute_force():
     rng = np.random.default_rng(2)
     pieces = [bytes(rng.integers(97, 99, rng.integers(0, 40), dtype=np.uint8)) for _ in range(12)]
