@@ -6,6 +6,7 @@ that tokenise read the tokenizer files in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tenderscope.llm.bpe import encoding_digests
 from tenderscope.llm.chat import format_conversations
+from tenderscope.llm.example_votes import score_by_examples
+from tenderscope.llm.lexical_search import rank_documents
 from tenderscope.llm.near_duplicates import near_duplicates
 from tenderscope.llm.nearest_vectors import nearest_vectors
 from tenderscope.llm.packing import pack_pieces, token_pieces
@@ -22,6 +25,7 @@ from tenderscope.llm.repeated_text import remove_repeated_text
 from tenderscope.llm.scratch import Scratch
 from tenderscope.llm.sharding import shard_by_mixture
 from tenderscope.llm.token_files import read_token_files, write_token_files
+from tenderscope.llm.vector_codes import encode_vectors
 
 SEQUENCE_TOKENS = 4096
 
@@ -99,3 +103,28 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of four bytes for all vectors, with the error of each and of its label's vectors."""
+    coded, books = encode_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = Scratch(spark, "codes").save(coded, "coded")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")), "left").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 50)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels.
+
+    Documents whose id has a checksum of 2 modulo 4 are held out, to measure the scores on.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = score_by_examples(_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
