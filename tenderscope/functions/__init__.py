@@ -27,7 +27,8 @@ from tenderscope.functions.scalars import (
     value_band,
     yn_to_boolean,
 )
-from tenderscope.functions.text import vendor_key, vendor_key_text
+from tenderscope.functions.statistics import chi_square_tail
+from tenderscope.functions.text import vendor_key, vendor_key_text, vendor_keys
 
 __all__ = [
     "award_month",
@@ -35,6 +36,7 @@ __all__ = [
     "award_year",
     "boolean_to_yn",
     "cap_value",
+    "chi_square_tail",
     "clean_value",
     "competition_level",
     "covid_period",
@@ -56,5 +58,6 @@ __all__ = [
     "value_band",
     "vendor_key",
     "vendor_key_text",
+    "vendor_keys",
     "yn_to_boolean",
 ]

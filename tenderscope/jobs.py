@@ -8,16 +8,22 @@ fresh folder in the session's shared checkpoint folder and return what they wrot
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderscope import session as SS
 from tenderscope.operators import cleaning as CL
 from tenderscope.operators import checks as C
+from tenderscope.plans import dependencies as DP
 from tenderscope.plans import history as H
 from tenderscope.plans import models as M
+from tenderscope.plans import notice_counts as NC
 from tenderscope.plans import pipelines as P
 from tenderscope.plans import profiling as PR
+from tenderscope.plans import publishing as PB
 from tenderscope.plans import reports as R
+from tenderscope.plans import vendors as V
 from tenderscope.sources import export as X
 from tenderscope.streaming import updates as U
 
@@ -263,6 +269,37 @@ def award_level_vendor_spend(spark: SparkSession, root: str) -> DataFrame:
     return R.award_level_vendor_spend(_staged(spark, root))
 
 
+def reports_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the export as CSV without row numbers and runs everything from that CSV to the reports."""
+    run = SS.new_run_dir(spark, "from-csv")
+    X.write_csv_export(X.read_stored_export(spark, X.table_path(root, "award_rows")), f"{run}/csv")
+    return PB.reports_from_csv(spark, f"{run}/csv", run)
+
+
+def similar_vendors(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{SS.new_run_dir(spark, 'vendors')}/keys"
+    V.vendor_key_counts(_raw(spark, root)).write.parquet(path)
+    return V.similar_vendors(spark.read.parquet(path))
+
+
+def vendor_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Spending of vendors after those with nearly alike names are merged."""
+    return V.vendor_groups(_enriched(spark, root), similar_vendors(spark, root), SS.new_run_dir(spark, "vendor-groups"))
+
+
+def procedure_shift_test(spark: SparkSession, root: str) -> DataFrame:
+    return R.procedure_shift_test(_mart(spark, root, "mart_procedure_trends"))
+
+
+# The first day of each month from January to August 2024, when the delta was exported.
+KNOWN_ON = tuple(date(2024, month, 1) for month in range(1, 9))
+
+
+def spend_as_known(spark: SparkSession, root: str, dates: tuple[date, ...] = KNOWN_ON) -> DataFrame:
+    rows = X.read_stored_export(spark, X.table_path(root, "award_rows"))
+    return H.spend_as_known(rows, X.read_award_updates(spark, X.table_path(root, "award_updates")), list(dates))
+
+
 # Profiles ------------------------------------------------------------------
 
 
@@ -302,6 +339,17 @@ def notice_row_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return H.notice_row_conflicts(_staged(spark, root))
 
 
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    return DP.column_dependencies(_enriched(spark, root), SS.new_run_dir(spark, "dependencies"))
+
+
+def distinct_notices_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Stores sketches of the notices and answers every grain from them."""
+    path = f"{SS.new_run_dir(spark, 'notice-counts')}/sketches"
+    NC.notice_sketches(_raw(spark, root)).write.parquet(path)
+    return NC.distinct_notices(spark.read.parquet(path))
+
+
 def key_duplication(spark: SparkSession, root: str) -> DataFrame:
     return PR.key_duplication(_raw(spark, root))
 

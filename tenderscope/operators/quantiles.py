@@ -50,6 +50,7 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     per_octave: int = BUCKETS_PER_OCTAVE,
+    count: str | None = None,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of `value` per group of `keys`.
 
@@ -57,7 +58,8 @@ def exact_quantiles(
     the key columns and one double column per entry of `fractions`
     (name -> fraction in [0, 1]). Position p * (n - 1) between the two closest
     ranks is interpolated as Spark's `percentile` and DuckDB's `quantile_cont` do.
-    Null keys form their own group. An empty `keys` gives one global row.
+    Null keys form their own group. An empty `keys` gives one global row. With `count`, each
+    row stands for that many values.
     """
     keys = list(keys)
     for name, p in fractions.items():
@@ -65,10 +67,10 @@ def exact_quantiles(
             raise ValueError(f"fraction {name}={p} is outside [0, 1]")
 
     vals = (
-        df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
+        df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"), (F.col(count) if count else F.lit(1)).alias("_n"))
         .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum("_n").alias("_c"))
         .withColumn("_b", value_bucket(F.col("_v"), per_octave))
     )
 

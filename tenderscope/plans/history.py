@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,3 +89,59 @@ def spending_change(before: DataFrame, after: DataFrame) -> DataFrame:
         "value_after_eur",
         TF.round_half_up(value("after") - value("before"), 2).alias("value_change_eur"),
     )
+
+
+def _versions_by_date(raw: DataFrame, updates: DataFrame, moments: list[int]) -> DataFrame:
+    """All rows that hold on any of the moments, with the first and the one after the last (as indexes).
+
+    `moments` are in ascending order, in microseconds since 1970. A version counts from the
+    first moment after its export, so an award has at most one row for each moment.
+    """
+    n = len(moments)
+    since = F.size(F.filter(F.array(*[F.lit(m) for m in moments]), lambda m: m <= F.unix_micros("EXPORTED_AT")))
+    columns = [c for c in updates.columns if c != "ID_AWARD"]
+    latest = updates.where("ID_AWARD is not null").withColumn("_since", since).where(F.col("_since") < n)
+    latest = latest.groupBy("ID_AWARD", "_since").agg(F.max_by(F.struct(*columns), F.col("EXPORTED_AT")).alias("_row"))
+    until = F.lead("_since", 1, n).over(Window.partitionBy("ID_AWARD").orderBy("_since"))
+    versions = latest.withColumn("_until", until).select("ID_AWARD", "_since", "_until", "_row.*")
+
+    replaced = versions.groupBy("ID_AWARD").agg(F.min("_since").alias("_until"))
+    identified = raw.where("ID_AWARD is not null")
+    places = identified.join(replaced, "ID_AWARD", "left_semi").groupBy("ID_AWARD").agg(F.min("ROW_NO").alias("ROW_NO"))
+    exported = identified.join(replaced, "ID_AWARD", "left").withColumn("_until", F.coalesce("_until", F.lit(n)))
+    # Rows without an award id would meet in one task of the join, so they go round it.
+    exported = exported.unionByName(raw.where("ID_AWARD is null").withColumn("_until", F.lit(n)))
+    exported = exported.withColumns({"_since": F.lit(0), "EXPORTED_AT": F.lit(None).cast("timestamp")})
+    return exported.where("_until > 0").unionByName(versions.join(places, "ID_AWARD", "left"))
+
+
+def spend_as_known(raw: DataFrame, updates: DataFrame, dates: list[date]) -> DataFrame:
+    """Contracts and spend per buyer country and award year as known at the start (UTC) of each date.
+
+    The delta's versions exported by then are merged in, later ones are not. All dates are
+    answered in one pass: a notice keeps one row for each stretch of dates over which its rows
+    hold, and only notices that the delta touches are looked at date by date.
+    """
+    dates = sorted(set(dates))
+    if not dates:
+        raise ValueError("no dates given")
+    moments = [int(datetime(d.year, d.month, d.day, tzinfo=timezone.utc).timestamp()) * 1_000_000 for d in dates]
+    rows = P.repaired_rows(null_missing_values(_versions_by_date(raw, updates, moments)))
+    order = F.struct(F.col("row_no").isNull(), "row_no", "exported_at", "id_award")
+    needed = {"award_year": "award_year", "buyer_country": "iso_country_code", "value": "value_euro_fin_2"}
+    first = F.min(F.struct(order.alias("order"), *[F.col(c).alias(name) for name, c in needed.items()]))
+    stretches = rows.groupBy("id_notice_can", "_since", "_until").agg(first.alias("first"))
+    notices = stretches.groupBy("id_notice_can").agg(F.collect_list(F.struct("_since", "_until", "first")).alias("_held"))
+
+    n, always = len(dates), -1
+    unchanged = (F.size("_held") == 1) & (F.col("_held")[0]["_since"] == 0) & (F.col("_held")[0]["_until"] == n)
+    on = F.explode(F.when(unchanged, F.array(F.lit(always))).otherwise(F.sequence(F.lit(0), F.lit(n - 1))))
+    dated = notices.withColumn("_on", on)
+    holds = lambda x: (F.col("_on") == always) | ((x["_since"] <= F.col("_on")) & (F.col("_on") < x["_until"]))
+    dated = dated.select("id_notice_can", "_on", F.array_min(F.transform(F.filter("_held", holds), lambda x: x["first"])).alias("first"))
+    counted = M.in_award_window(dated.select("id_notice_can", "_on", "first.*")).where("buyer_country is not null")
+    spend = counted.groupBy("_on", "buyer_country", "award_year").agg(F.count("id_notice_can").alias("contracts"), F.sum("value").alias("value"))
+
+    known_on = F.array(*[F.lit(d) for d in dates])
+    each = F.when(F.col("_on") == always, known_on).otherwise(F.array(F.get(known_on, F.col("_on"))))
+    return spend.withColumn("known_on", F.explode(each)).groupBy("known_on", "buyer_country", "award_year").agg(F.sum("contracts").alias("total_contracts"), F.sum("value").alias("total_value_eur"))
