@@ -17,6 +17,7 @@ from tenderscope.operators import cleaning as CL
 from tenderscope.operators import checks as C
 from tenderscope.plans import dependencies as DP
 from tenderscope.plans import history as H
+from tenderscope.plans import mart_store as MS
 from tenderscope.plans import models as M
 from tenderscope.plans import notice_counts as NC
 from tenderscope.plans import pipelines as P
@@ -214,6 +215,14 @@ def restate_marts(spark: SparkSession, root: str) -> DataFrame:
     return H.spending_change(P.enriched_notices(_raw(spark, root)), after)
 
 
+def update_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and stores the marts, applies the delta export to them and returns the spending rows that changed."""
+    store = MS.MartStore(spark, SS.new_run_dir(spark, "mart-store"))
+    store.create(X.read_stored_export(spark, X.table_path(root, "award_rows")))
+    changed = store.apply(X.read_award_updates(spark, X.table_path(root, "award_updates")))
+    return changed.select(*M.SPENDING_KEYS, "change", "total_contracts", "total_value_eur", "median_value_eur", "avg_offers", "sme_contracts")
+
+
 # Reports -------------------------------------------------------------------
 
 
