@@ -45,6 +45,17 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
     return M.stage_contracts(P.clean_contracts(_raw(spark, root)))
 
 
+def _kept(spark: SparkSession):
+    """A function that writes a frame once and returns the written one."""
+
+    def keep(frame: DataFrame) -> DataFrame:
+        path = f"{SS.new_run_dir(spark, 'counts')}/counts"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    return keep
+
+
 # Marts with exact medians read their notices more than once; the others need one pass.
 READ_TWICE = {"mart_spending_overview", "mart_monthly_trends"}
 
@@ -130,7 +141,7 @@ def load_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_checks(spark: SparkSession, root: str) -> DataFrame:
-    landing = P.landing_rows(P.clean_contracts(_raw(spark, root)))
+    landing = P.landing_rows(P.repaired_rows(_raw(spark, root)))
     return C.source_checks(landing)
 
 
@@ -201,17 +212,17 @@ def mart_vendor_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
-    return P.refresh_marts(spark, _raw(spark, root), SS.new_run_dir(spark, "marts"))
+    """Replaces the five named mart tables by those of the export."""
+    return PB.refresh_marts(_raw(spark, root), SS.new_run_dir(spark, "marts"))
 
 
 def restate_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuilds the five marts with the delta export merged in and returns how spending changed."""
+    """Replaces the five named mart tables by those with the delta export merged in and returns how spending changed."""
     run = SS.new_run_dir(spark, "restated")
     merged = H.merged_notices(merge_award_updates(spark, root))
     merged.write.parquet(f"{run}/notices")
     after = spark.read.parquet(f"{run}/notices")
-    for name, build in M.MARTS.items():
-        build(after).write.mode("overwrite").parquet(f"{run}/{name}")
+    PB.publish_marts(after, run)
     return H.spending_change(P.enriched_notices(_raw(spark, root)), after)
 
 
@@ -275,7 +286,7 @@ def single_bidder_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def award_level_vendor_spend(spark: SparkSession, root: str) -> DataFrame:
-    return R.award_level_vendor_spend(_staged(spark, root))
+    return R.award_level_vendor_spend(M.stage_contracts(P.repaired_rows(_raw(spark, root))))
 
 
 def reports_from_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -325,11 +336,11 @@ def missingness_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_profile(spark: SparkSession, root: str) -> DataFrame:
-    return PR.numeric_profile(_raw(spark, root))
+    return PR.numeric_profile(_raw(spark, root), keep=_kept(spark))
 
 
 def categorical_profile(spark: SparkSession, root: str) -> DataFrame:
-    return PR.categorical_profile(_raw(spark, root))
+    return PR.categorical_profile(_raw(spark, root), keep=_kept(spark))
 
 
 def column_examples(spark: SparkSession, root: str) -> DataFrame:
@@ -383,7 +394,7 @@ def procedure_share_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return PR.value_distribution(_raw(spark, root))
+    return PR.value_distribution(_raw(spark, root), keep=_kept(spark))
 
 
 def approx_value_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -395,11 +406,11 @@ def approx_cardinality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return PR.value_by_year(_raw(spark, root))
+    return PR.value_by_year(_raw(spark, root), keep=_kept(spark))
 
 
 def value_change_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return PR.value_change_by_year(PR.value_by_year(_raw(spark, root)))
+    return PR.value_change_by_year(PR.value_by_year(_raw(spark, root), keep=_kept(spark)))
 
 
 def top_countries_by_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -415,4 +426,4 @@ def vendor_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trim_value_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return PR.trim_value_outliers(_raw(spark, root))
+    return PR.trim_value_outliers(_raw(spark, root), keep=_kept(spark))

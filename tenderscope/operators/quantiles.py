@@ -124,12 +124,14 @@ def with_exact_quantiles(
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
+    count: str | None = None,
 ) -> DataFrame:
     """Adds quantile columns to an aggregate already grouped by `keys`.
 
-    Groups without values get null quantiles. Keys are matched null-safely.
+    Groups without values get null quantiles. Keys are matched null-safely. With `count`,
+    each row of `df` stands for that many values.
     """
-    q = exact_quantiles(df, keys, value, fractions)
+    q = exact_quantiles(df, keys, value, fractions, count=count)
     if not keys:
         return _attach_global(agg, q)
     renamed = q.select(*[F.col(k).alias(f"_q{i}") for i, k in enumerate(keys)], *fractions)

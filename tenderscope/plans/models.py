@@ -33,8 +33,8 @@ ENRICHED_COLUMNS = NOTICE_COLUMNS + [
 
 
 def stage_contracts(cleaned: DataFrame) -> DataFrame:
-    """Live cleaned award rows under business column names."""
-    staged = cleaned.select(*[F.col(old).alias(new) for old, new in S.STAGE_RENAMES])
+    """Live cleaned award rows under business column names; columns that `cleaned` lacks are left out."""
+    staged = cleaned.select(*[F.col(old).alias(new) for old, new in S.STAGE_RENAMES if old in cleaned.columns])
     return filter_cancelled(staged, "is_cancelled")
 
 

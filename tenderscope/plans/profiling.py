@@ -4,13 +4,17 @@ Each profile is one Spark job over the whole table that returns a small
 DataFrame. Inputs are raw rows as read by `read_raw_export`: uncleaned, cancelled
 rows included, dated by publication year. Per-column profiles compute all
 columns in one aggregate pass rather than one pass per column.
+
+Profiles with quantiles or most frequent values first count each value. They take `keep`, a
+function that stores a frame and returns the stored one, so that the counts, which are read
+several times, cost one scan of the export.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +24,18 @@ from tenderscope.operators.quantiles import exact_quantiles, with_exact_quantile
 from tenderscope.operators.relational import attach_one_row, share_within, top_k, top_k_per_group, unpivot_columns
 
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _as_it_is(frame: DataFrame) -> DataFrame:
+    return frame
+
+
+def _mean() -> Column:
+    """The mean of counted values; null without any."""
+    return F.sum(F.col("value") * F.col("n")) / F.sum(F.when(F.col("value").isNotNull(), F.col("n")))
+
+
 def _dtype(t: T.DataType) -> str:
     return t.simpleString()
 
@@ -62,45 +78,28 @@ def missingness_tiers(report: DataFrame, high: float = 70.0) -> DataFrame:
     )
 
 
-def numeric_profile(raw: DataFrame, columns: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
+def numeric_profile(raw: DataFrame, columns: Sequence[str] = S.VALUE_COLUMNS, keep: Keep = _as_it_is) -> DataFrame:
     """Coverage, exact median, mean and maximum of value columns; zero, negative and huge values included."""
-    columns = list(columns)
-    counted = raw.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(c).alias(f"_n{i}") for i, c in enumerate(columns)],
-        *[F.avg(c).alias(f"_a{i}") for i, c in enumerate(columns)],
-        *[F.max(c).alias(f"_x{i}") for i, c in enumerate(columns)],
-    )
-    rows = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"_n{i}").alias("non_null"),
-            F.col(f"_a{i}").cast("double").alias("mean"),
-            F.col(f"_x{i}").cast("double").alias("max"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    stats = counted.select(F.inline(F.array(*rows)), "_rows")
-    stats = stats.withColumn(
-        "coverage_pct", F.when(F.col("_rows") > 0, F.lit(100.0) * F.col("non_null") / F.col("_rows")).otherwise(F.lit(0.0))
-    )
-    values = unpivot_columns(raw, columns, cast="double")
-    out = with_exact_quantiles(stats, values, ["column"], "value", {"median": 0.5})
+    counts = keep(unpivot_columns(raw, columns, cast="double").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    found = F.sum(F.when(F.col("value").isNotNull(), F.col("n")))
+    stats = counts.groupBy("column").agg(F.sum("n").alias("_rows"), found.alias("non_null"), _mean().alias("mean"), F.max("value").alias("max"))
+    # Columns of an empty export are reported too.
+    names = raw.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    stats = names.join(stats, "column", "left").withColumn("non_null", F.coalesce("non_null", F.lit(0)).cast("bigint"))
+    stats = stats.withColumn("coverage_pct", F.coalesce(F.lit(100.0) * F.col("non_null") / F.col("_rows"), F.lit(0.0)))
+    out = with_exact_quantiles(stats, counts, ["column"], "value", {"median": 0.5}, count="n")
     return out.select("column", "non_null", "coverage_pct", "median", "mean", "max")
 
 
-def categorical_profile(raw: DataFrame, columns: Sequence[str] = S.CATEGORY_COLUMNS, k: int = 5) -> DataFrame:
+def categorical_profile(raw: DataFrame, columns: Sequence[str] = S.CATEGORY_COLUMNS, k: int = 5, keep: Keep = _as_it_is) -> DataFrame:
     """Distinct count and the k most frequent values of category columns.
 
     Values are compared as exact text; the percentage is over all rows, nulls included.
     """
-    pairs = unpivot_columns(raw, columns, cast="string").where(F.col("value").isNotNull())
-    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    unique = counts.groupBy("column").agg(F.count(F.lit(1)).alias("n_unique"))
-    top = top_k_per_group(counts, ["column"], [F.col("n_rows").desc(), F.col("value").asc()], k)
-    total = raw.agg(F.count(F.lit(1)).alias("_rows"))
-    out = attach_one_row(top.join(unique, "column"), total)
-    return out.select(
+    counts = keep(unpivot_columns(raw, columns, cast="string").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n_rows")))
+    totals = counts.groupBy("column").agg(F.count("value").alias("n_unique"), F.sum("n_rows").alias("_rows"))
+    top = top_k_per_group(counts.where("value is not null"), ["column"], [F.col("n_rows").desc(), F.col("value").asc()], k)
+    return top.join(totals, "column").select(
         "column",
         "n_unique",
         F.col("rank").cast("int").alias("rank"),
@@ -210,22 +209,23 @@ def procedure_share_pivot(shares: DataFrame) -> DataFrame:
     return pivoted.orderBy("year").select("year", *cells)
 
 
-def _positive_values(raw: DataFrame, column: str = "VALUE_EURO_FIN_2") -> DataFrame:
-    return raw.where(F.col(column) > 0)
+def _positive(column: str) -> Column:
+    return F.when(F.col(column) > 0, F.col(column))
 
 
-def value_distribution(raw: DataFrame, column: str = "VALUE_EURO_FIN_2") -> DataFrame:
+def value_distribution(raw: DataFrame, column: str = "VALUE_EURO_FIN_2", keep: Keep = _as_it_is) -> DataFrame:
     """Statistics of positive values (once per row), coverage over all rows; exact median and p99."""
-    v = F.col(column)
-    stats = raw.agg(
-        F.count(F.when(v > 0, 1)).alias("n_values"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(F.when(v > 0, v)).alias("min"),
-        F.avg(F.when(v > 0, v)).alias("mean"),
-        F.max(F.when(v > 0, v)).alias("max"),
+    # All rows without a positive value share one count, under null.
+    counts = keep(raw.groupBy(_positive(column).alias("value")).agg(F.count(F.lit(1)).alias("n")))
+    stats = counts.agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_values"),
+        F.sum("n").alias("_rows"),
+        F.min("value").alias("min"),
+        _mean().alias("mean"),
+        F.max("value").alias("max"),
     )
     stats = stats.withColumn("coverage_pct", F.when(F.col("_rows") > 0, F.lit(100.0) * F.col("n_values") / F.col("_rows")).otherwise(F.lit(0.0)))
-    out = with_exact_quantiles(stats, _positive_values(raw, column), [], column, {"median": 0.5, "p99": 0.99})
+    out = with_exact_quantiles(stats, counts, [], "value", {"median": 0.5, "p99": 0.99}, count="n")
     return out.select("n_values", "coverage_pct", "min", "median", "mean", "p99", "max")
 
 
@@ -256,34 +256,28 @@ def approx_value_profile(raw: DataFrame, column: str = "VALUE_EURO_FIN_2", accur
     )
 
 
-def approx_cardinality_profile(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact non-null counts and HyperLogLog++ distinct estimates of every column in one pass.
+def approx_cardinality_profile(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Exact non-null counts and estimated distinct counts of every column in one pass.
 
-    Each value's text is reduced to a 64-bit hash and the table is unpivoted to
-    (column, hash) pairs, so one sketch per column is kept in a fixed-size buffer
-    and merged across tasks. With a relative standard deviation of 1% the estimate
-    stays well within 5%; a column with no values gives exactly 0.
+    Each column has one sketch of fixed size, merged across tasks. With 2**14 registers the
+    standard error is 0.65 %, so estimates stay well within 5 %; a column with no values gives
+    exactly 0.
     """
-    pairs = [
-        F.struct(
-            F.lit(f.name).alias("column"),
-            F.lit(i).alias("_pos"),
-            F.when(F.col(f"`{f.name}`").isNotNull(), F.xxhash64(F.col(f"`{f.name}`").cast("string"))).alias("_h"),
-        )
-        for i, f in enumerate(raw.schema.fields)
-    ]
-    hashed = raw.select(F.inline(F.array(*pairs)))
-    out = hashed.groupBy("column", "_pos").agg(
-        F.count("_h").alias("non_null"), F.approx_count_distinct("_h", rsd).alias("approx_n_unique")
+    fields = raw.schema.fields
+    counted = raw.agg(
+        *[F.count(F.col(f"`{f.name}`")).alias(f"_n{i}") for i, f in enumerate(fields)],
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f"`{f.name}`").cast("string"), F.lit(sketch_bits))).alias(f"_u{i}") for i, f in enumerate(fields)],
     )
-    return out.orderBy("_pos").select("column", "non_null", "approx_n_unique")
+    rows = [F.struct(F.lit(f.name).alias("column"), F.col(f"_n{i}").alias("non_null"), F.col(f"_u{i}").alias("approx_n_unique")) for i, f in enumerate(fields)]
+    return counted.select(F.inline(F.array(*rows)))
 
 
-def value_by_year(raw: DataFrame, column: str = "VALUE_EURO_FIN_2") -> DataFrame:
+def value_by_year(raw: DataFrame, column: str = "VALUE_EURO_FIN_2", keep: Keep = _as_it_is) -> DataFrame:
     """Exact median, mean and total (and total in billions, 2 dp) of positive values per publication year."""
-    base = _positive_values(raw, column).where(F.col("YEAR").isNotNull()).select(F.col("YEAR").alias("year"), F.col(column).alias("_v"))
-    agg = base.groupBy("year").agg(F.avg("_v").alias("mean_value"), F.sum("_v").alias("total_value"))
-    out = with_exact_quantiles(agg, base, ["year"], "_v", {"median_value": 0.5})
+    valued = raw.where((F.col(column) > 0) & F.col("YEAR").isNotNull())
+    counts = keep(valued.groupBy(F.col("YEAR").alias("year"), F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")))
+    agg = counts.groupBy("year").agg(_mean().alias("mean_value"), F.sum(F.col("value") * F.col("n")).alias("total_value"))
+    out = with_exact_quantiles(agg, counts, ["year"], "value", {"median_value": 0.5}, count="n")
     return out.select(
         "year", "median_value", "mean_value", "total_value", TF.scale_and_round("total_value", 1e9, 2).alias("total_value_bn")
     ).orderBy("year")
@@ -335,11 +329,12 @@ def vendor_name_variants(raw: DataFrame) -> DataFrame:
     return keyed.groupBy("vendor_key").agg(F.count(F.lit(1)).alias("n_spellings"), F.sum("_rows").cast("bigint").alias("n_rows"))
 
 
-def trim_value_outliers(raw: DataFrame, column: str = "VALUE_EURO_FIN_2", fraction: float = 0.99, key: str = "ROW_NO") -> DataFrame:
+def trim_value_outliers(raw: DataFrame, column: str = "VALUE_EURO_FIN_2", fraction: float = 0.99, key: str = "ROW_NO", keep: Keep = _as_it_is) -> DataFrame:
     """Rows whose positive value is at most the exact `fraction` quantile of positive values.
 
     Rows with other values are removed (unlike capping, which keeps them).
     """
-    positive = _positive_values(raw, column).select(key, column)
-    q = exact_quantiles(positive, [], column, {"_cut": fraction})
+    positive = raw.where(F.col(column) > 0).select(key, column)
+    counts = keep(positive.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")))
+    q = exact_quantiles(counts, [], "value", {"_cut": fraction}, count="n")
     return attach_one_row(positive, q).where(F.col(column) <= F.col("_cut")).select(key, column)

@@ -28,6 +28,20 @@ def publish_marts(notices: DataFrame, folder: str, schema: str = SCHEMA) -> Data
     return spark.createDataFrame(written, "mart string, n_rows bigint, total_contracts bigint")
 
 
+def refresh_marts(raw: DataFrame, folder: str, schema: str = SCHEMA, view_prefix: str = "") -> DataFrame:
+    """Rebuilds the layers and replaces the five marts, from the raw export.
+
+    The staged, notice and enriched layers are published as temporary views; the enriched
+    notices are written once, as all marts read them. Returns what `publish_marts` does.
+    """
+    P.enriched_notices(raw).write.mode("overwrite").parquet(f"{folder}/notices")
+    notices = raw.sparkSession.read.parquet(f"{folder}/notices")
+    M.stage_contracts(P.clean_contracts(raw)).createOrReplaceTempView(f"{view_prefix}stg_contracts")
+    notices.select(*M.NOTICE_COLUMNS).createOrReplaceTempView(f"{view_prefix}int_notices")
+    notices.createOrReplaceTempView(f"{view_prefix}int_enriched_notices")
+    return publish_marts(notices, folder, schema)
+
+
 def mart_reports(spark: SparkSession, schema: str = SCHEMA) -> DataFrame:
     """The country, SME, procedure and vendor reports in one table, read from the marts by name.
 
