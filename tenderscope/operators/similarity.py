@@ -38,10 +38,10 @@ def part_count(total: int, threshold: float) -> int:
 
 
 def _part_hashes(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
-    """(part, text, size) for every number of parts that a similar text could ask for."""
+    """(part, id, size) for every number of parts that a similar text could ask for."""
     for frame in frames:
-        texts, parts, sizes = [], [], []
-        for text, elements in zip(frame["text"], frame["elements"]):
+        ids, parts, sizes = [], [], []
+        for number, elements in zip(frame["id"], frame["elements"]):
             hashes = np.asarray(elements).astype(np.int64).view(np.uint64)
             n = len(hashes)
             partners = range(math.ceil(n * threshold - 1e-9), int(n / threshold + 1e-9) + 1)
@@ -56,10 +56,10 @@ def _part_hashes(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[p
                 others = (others ^ np.uint64(0x5851F42D4C957F2D)) * (np.arange(k, dtype=np.uint64) * np.uint64(2) + np.uint64(0xD1342543DE82EF95))
                 found = np.concatenate([sums[held >= TELLING], (sums[held < TELLING][:, None] * np.uint64(0xBF58476D1CE4E5B9) + others).ravel()])
                 parts.append(found.view(np.int64))
-                texts += [text] * len(found)
+                ids.append(np.full(len(found), number))
                 sizes.append(np.full(len(found), n))
         if parts:
-            yield pd.DataFrame({"part": np.concatenate(parts), "text": texts, "size": np.concatenate(sizes)})
+            yield pd.DataFrame({"part": np.concatenate(parts), "id": np.concatenate(ids), "size": np.concatenate(sizes)})
 
 
 def similar_texts(texts: DataFrame, column: str, threshold: float = 0.8) -> DataFrame:
@@ -67,16 +67,21 @@ def similar_texts(texts: DataFrame, column: str, threshold: float = 0.8) -> Data
 
     similarity is the number of shared trigrams over that of trigrams in either text; each
     pair of at least `threshold` appears once, with text_a the smaller text. Nulls are left
-    out. `threshold` is above 0 and at most 1.
+    out. `threshold` is at least 0.7: below, sets may differ in so many elements that parts
+    would hold one or two each and tell little.
     """
+    if not 0.7 <= threshold <= 1:
+        raise ValueError(f"threshold {threshold} is outside [0.7, 1]")
     named = texts.where(F.col(column).isNotNull()).select(F.col(column).alias("text")).distinct()
-    hashed = named.select("text", F.transform(trigrams(F.col("text")), lambda x: F.xxhash64(x)).alias("elements"))
-    parts = hashed.mapInPandas(partial(_part_hashes, threshold=threshold), "part long, text string, size int")
-    a = parts.select("part", F.col("text").alias("text_a"), F.col("size").alias("size_a"))
-    b = parts.select("part", F.col("text").alias("text_b"), F.col("size").alias("size_b"))
+    named = named.select("text", F.xxhash64("text").alias("id"), trigrams(F.col("text")).alias("grams"))
+    hashed = named.select("id", F.transform("grams", lambda x: F.xxhash64(x)).alias("elements"))
+    parts = hashed.mapInPandas(partial(_part_hashes, threshold=threshold), "part long, id long, size int")
+    a, b = (parts.select("part", F.col("id").alias(f"id_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
     near = (F.col("size_a") >= threshold * F.col("size_b") - 1e-9) & (F.col("size_b") >= threshold * F.col("size_a") - 1e-9)
-    met = a.join(b, "part").where((F.col("text_a") < F.col("text_b")) & near).select("text_a", "text_b").distinct()
-    of_a, of_b = trigrams(F.col("text_a")), trigrams(F.col("text_b"))
-    shared = met.select("text_a", "text_b", F.size(F.array_intersect(of_a, of_b)).alias("_shared"), (F.size(of_a) + F.size(of_b)).alias("_both"))
+    met = a.join(b, "part").where((F.col("id_a") < F.col("id_b")) & near).select("id_a", "id_b").distinct()
+    for x in "ab":
+        met = met.join(named.select(*[F.col(c).alias(f"{c}_{x}") for c in ("id", "text", "grams")]), f"id_{x}")
+    ordered = [F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b")]
+    shared = met.select(*ordered, F.size(F.array_intersect("grams_a", "grams_b")).alias("_shared"), (F.size("grams_a") + F.size("grams_b")).alias("_both"))
     similarity = F.col("_shared") / (F.col("_both") - F.col("_shared"))
     return shared.select("text_a", "text_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
