@@ -25,7 +25,7 @@ RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
 VALUE_SLASH = re.compile(r"=\s*[^\s\"'>]*/\Z")
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+ASIDE = {"nav", "footer", "aside", "menu", "dialog"}
 MAIN = {"article", "main"}
 # Names in class, id or role that tell of something beside the article.
 BESIDE = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disclaimer", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
@@ -65,7 +65,7 @@ def _place(tag: str, attributes: str, outer: tuple[int, int]) -> tuple[int, int]
     elements, in elements for other things or in a named part of an article stays beside.
     """
     place, wrappers = outer
-    if outer == (-1, 0) or tag in ASIDE or tag == "header" and place < 1:
+    if outer == (-1, 0) or tag in ASIDE or tag == "header" and place < 1 or tag == "form" and place == 1:
         return -1, 0
     if attributes and tag not in ("html", "body"):
         values = {}
@@ -76,8 +76,10 @@ def _place(tag: str, attributes: str, outer: tuple[int, int]) -> tuple[int, int]
         kinds = {_kind(x) for key in ("class", "id", "role") for x in values.get(key, "").split()} & BESIDE
         if kinds & COMMENTS or kinds and place == 1:
             return -1, 0
-        if kinds and tag != "main":
+        if kinds and tag not in ("main", "form"):
             place, wrappers = -1, wrappers + 1
+    if tag == "form":  # some sites wrap the whole page in one
+        place, wrappers = -1, wrappers + 1
     return (1 if tag in MAIN else place), wrappers
 
 

@@ -78,6 +78,13 @@ def test_wrappers_named_after_other_parts_keep_the_article(spark, names):
     assert extract_main_text(frame).first()["text"] == "Fish Good food is served here every day until nine in the evening."
 
 
+def test_forms_around_the_page_keep_the_article():
+    article = "<article><p>The bridge opens again on Monday after two years of work.</p><form>Leave your address</form></article>"
+    for form in ("<form>", "<form id='aspnetForm' class='page'>", "<form><div class='has-sidebar'>"):
+        blocks = text_blocks(f"<body>{form}<nav>Home</nav>{article}<p>Search the site</p></form>")
+        assert [b.text for b in blocks if b.place == 1] == ["The bridge opens again on Monday after two years of work."]
+
+
 def test_parts_beside_stay_beside():
     """Teasers do not become the article of a page without article elements."""
     story = "<div><p>The ferry leaves at noon and comes back when the tide allows it.</p></div>"
