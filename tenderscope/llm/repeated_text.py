@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tenderscope.llm.runindex import RunIndex
 from tenderscope.llm.scratch import Scratch
@@ -16,26 +17,28 @@ from tenderscope.llm.textarrays import RollingHash, ranges, text_buffer, text_sl
 
 ANCHOR_BYTES = 64
 INDEX_BYTES = 1 << 16  # text in one index, so that its sorts stay in the cache
-MOST_PIECES = 512  # different pieces under one anchor that may share an index; larger groups are divided
+GROUP_PIECES = 512  # different pieces that may meet under one anchor; groups of more get longer anchors
+STARTS = (16, 1)  # string starts in a piece under longer anchors; under the longest a piece is one string
+SPANS = ArrayType(StructType().add("start", "long").add("end", "long"))
+SLICE = 1 << 19  # bytes of text cut at once; numpy needs about a hundred times that
 
 
-def _pieces(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+def _pieces(column: pa.Array, length: int, starts_in_piece: int | None = None) -> tuple[np.ndarray, ...]:
     """Cut texts into pieces so that equal strings of `length` bytes meet under one anchor.
 
     Each string's anchor is the 64-byte stretch in it with the least hash, so equal strings
     have the same anchor at the same place. Strings that start one after the other and
-    share an anchor form a piece. Returns row, first start, past-the-last start, anchor
-    hash and text hash of each piece.
+    share an anchor form a piece. With `starts_in_piece`, they are divided by the anchor's
+    place in them, and the anchor is widened to all that the strings of one part have in
+    common. Returns row, first start, past-the-last start, anchor hash and text hash of each piece.
     """
     raw, offsets = text_buffer(column)
     empty = np.zeros(0, np.int64)
     if len(raw) < length:
         return empty, empty, empty, empty, empty
     rolling = RollingHash(raw)
-    anchors = rolling.all_of_length(ANCHOR_BYTES)
-    bits = int(len(raw)).bit_length()
-    low = np.uint64((1 << bits) - 1)
-    order = (anchors & ~low) | np.arange(len(anchors), dtype=np.uint64)  # ties go to the leftmost
+    low = np.uint64((1 << 32) - 1)
+    order = rolling.all_of_length(ANCHOR_BYTES) & ~low | np.arange(len(raw) - ANCHOR_BYTES + 1, dtype=np.uint64)  # ties go to the leftmost
     width = length - ANCHOR_BYTES + 1
     # The minimum of each window from minima towards both ends of fixed blocks.
     full = -(-len(order) // width) * width
@@ -44,17 +47,22 @@ def _pieces(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
     n = len(raw) - length + 1
     chosen = (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & low).astype(np.int64)
+    step = starts_in_piece or width
+    part = (chosen - np.arange(n)) // step
     room = np.repeat(offsets[1:], np.diff(offsets))[:n] - np.arange(n) >= length
-    starts = np.flatnonzero(room & np.concatenate([[True], (chosen[1:] != chosen[:-1]) | ~room[:-1]]))
-    ends = np.flatnonzero(room & np.concatenate([(chosen[1:] != chosen[:-1]) | ~room[1:], [True]])) + 1
+    new = (chosen[1:] != chosen[:-1]) | (part[1:] != part[:-1])
+    starts = np.flatnonzero(room & np.concatenate([[True], new | ~room[:-1]]))
+    ends = np.flatnonzero(room & np.concatenate([new | ~room[1:], [True]])) + 1
     rows = np.searchsorted(offsets, starts, side="right") - 1
-    return rows, starts - offsets[rows], ends - offsets[rows], anchors[chosen[starts]].view(np.int64), rolling.of(starts, ends - 1 + length).view(np.int64)
+    first, last = part[starts] * step, np.minimum((part[starts] + 1) * step, width) - 1
+    anchors = rolling.of(chosen[starts] - first, chosen[starts] - last + length)
+    return rows, starts - offsets[rows], ends - offsets[rows], anchors.view(np.int64), rolling.of(starts, ends - 1 + length).view(np.int64)
 
 
 def _cutter(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE):
                 rows, starts, ends, anchors, texts = _pieces(part.column("text"), length)
                 yield pa.RecordBatch.from_arrays([pa.array(anchors, pa.int64()), pa.array(texts, pa.int64()), part.column("doc_id").take(pa.array(rows)), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["anchor", "piece", "doc_id", "start", "stop"])
 
@@ -66,7 +74,7 @@ def _texts_of_pieces(length: int):
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, max_bytes=SLICE):
                 raw, offsets = text_buffer(part.column("text"))
                 wanted = part.column("wanted")
                 rows = pc.list_parent_indices(wanted).to_numpy()
@@ -127,32 +135,51 @@ def _indexer(length: int):
     return index
 
 
-def _strings_of(length: int):
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each `length`-byte string of each piece: its place in the piece and its hash."""
+def _divider(length: int, starts_in_piece: int):
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The parts of each piece under longer anchors, with their bytes and place in the piece."""
         for batch in batches:
-            for part in text_slices(batch, "bytes", 1 << 16):
+            for part in text_slices(batch, "bytes", SLICE // 4):
                 raw, offsets = text_buffer(part.column("bytes"))
-                counts = np.diff(offsets) - length + 1
-                rows, places = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros(len(counts), np.int64), counts)
-                hashes = RollingHash(raw).all_of_length(length)[offsets[rows] + places]
-                yield pa.RecordBatch.from_arrays([*(part.column(x).take(pa.array(rows)) for x in ("anchor", "piece", "copies")), pa.array(places, pa.int32()), pa.array(hashes.view(np.int64))], names=["anchor", "piece", "copies", "place", "string"])
+                rows, starts, ends, anchors, texts = _pieces(part.column("bytes"), length, starts_in_piece)
+                sizes = ends - starts - 1 + length
+                data = raw[ranges(starts + offsets[rows], sizes)]
+                where = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                text = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(where), pa.py_buffer(data)])
+                whole = [part.column(x).take(pa.array(rows)) for x in ("anchor", "piece", "copies")]
+                yield pa.RecordBatch.from_arrays([*whole, pa.array(starts, pa.int32()), pa.array(anchors), pa.array(texts), text], names=["of_anchor", "of_piece", "copies", "place", "anchor", "piece", "bytes"])
+
+    return divide
+
 
-    return split
+def _with_company(pieces: DataFrame, group_pieces: int) -> DataFrame:
+    """Pieces that share their anchor with another or a copy, and whether the group is large."""
+    shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("total"), (F.count("*") > group_pieces).alias("large")).where("total > 1")
+    return pieces.join(shared.select("anchor", "large"), "anchor")
 
 
-def _repeats_in_large_groups(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """What an index finds, for anchors with more pieces than one index should hold.
+def _indexed(texts: DataFrame, length: int) -> DataFrame:
+    """Repeated strings of pieces (anchor, piece, copies, bytes), by an index for each few anchors."""
+    return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_indexer(length), "anchor long, piece long, lo int, hi int")
 
-    A piece is spread over its strings (as many as lie around one anchor at most), and these
-    are counted by hash, so that a passage in any number of surroundings is no single group.
+
+def _repeats_under_longer_anchors(texts: DataFrame, length: int, group_pieces: int, scratch: Scratch, level: int = 0) -> DataFrame:
+    """What an index finds in groups that are too large for one, as (anchor, piece, lo, hi).
+
+    The pieces are divided under longer anchors, so that groups shrink and most parts are
+    equal or alone. What is still too large is divided again; under the longest anchors
+    all pieces of a group are equal, so every group fits an index in the end.
     """
-    strings = scratch.save(texts.mapInArrow(_strings_of(length), "anchor long, piece long, copies long, place int, string long"), "strings")
-    repeated = strings.groupBy("anchor", "string").agg(F.sum("copies").alias("total")).where("total > 1").select("anchor", "string")
-    inside = Window.partitionBy("anchor", "piece").orderBy("place")
-    places = strings.join(repeated, ["anchor", "string"]).dropDuplicates(["anchor", "piece", "place"])
-    runs = places.withColumn("run", F.col("place") - F.row_number().over(inside)).groupBy("anchor", "piece", "run")
-    return runs.agg(F.min("place").alias("lo"), (F.max("place") + 1).alias("hi")).drop("run")
+    parts = scratch.save(texts.mapInArrow(_divider(length, STARTS[level]), "of_anchor long, of_piece long, copies long, place int, anchor long, piece long, bytes binary"), f"parts-{level}")
+    different = parts.groupBy("anchor", "piece").agg(F.sum("copies").alias("copies"), F.first("bytes").alias("bytes"))
+    common = scratch.save(_with_company(scratch.save(different, f"different-parts-{level}"), group_pieces), f"common-parts-{level}")
+    last = level + 1 == len(STARTS)
+    repeats = scratch.save(_indexed((common if last else common.where("not large")).drop("large"), length), f"part-repeats-{level}")
+    large = common.where("large").drop("large")
+    if not last and not large.isEmpty():
+        repeats = repeats.union(_repeats_under_longer_anchors(large, length, group_pieces, scratch, level + 1))
+    found = parts.drop("bytes", "copies").join(repeats, ["anchor", "piece"])
+    return found.select(F.col("of_anchor").alias("anchor"), F.col("of_piece").alias("piece"), (F.col("place") + F.col("lo")).alias("lo"), (F.col("place") + F.col("hi")).alias("hi"))
 
 
 def _whole_characters(text: bytes, lo: int, hi: int) -> tuple[int, int]:
@@ -166,7 +193,7 @@ def _whole_characters(text: bytes, lo: int, hi: int) -> tuple[int, int]:
 
 def _remover(length: int, whole_characters: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, max_bytes=4 * SLICE)):
             kept, removed, spans = [], [], []
             texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "").cast(pa.large_binary())
             for text, found in zip(texts, batch.column("found")):
@@ -192,7 +219,7 @@ def _remover(length: int, whole_characters: bool):
     return remove
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 200, most_pieces: int = MOST_PIECES, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, length: int = 200, group_pieces: int = GROUP_PIECES, whole_characters: bool = False) -> DataFrame:
     """Cut from each text every byte covered by a `length`-byte string found elsewhere too.
 
     Texts are UTF-8 bytes; a null text counts as empty. A string repeats if it also starts
@@ -209,29 +236,33 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, most_pieces: int =
     pieces are counted before they move, pieces alone under their anchor are dropped, and
     the text of the others goes, once for each distinct piece, to run-length indexes whose
     matching statistics tell which strings repeat. The different pieces under one anchor
-    share an index. Where a passage stands in more than `most_pieces` different surroundings,
-    the strings of its pieces are counted across tasks instead, with the same result.
+    share an index. Where more than `group_pieces` would, as with a passage in very many
+    surroundings, they are divided under longer anchors first.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "repeated-text")
-    docs = docs.drop("kept_bytes", "n_removed", "removed", "found")
-    cut = docs.where(F.octet_length("text") >= length).where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_cutter(length), "anchor long, piece long, doc_id long, start int, stop int")
+    docs = docs.drop("kept_bytes", "n_removed", "removed")
+    # All columns but the text travel as one, so that their names cannot clash with those here.
+    others = F.struct(*(F.col(f"`{x}`") for x in docs.columns if x != "text")).alias("row")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), others)
+    cut = rows.where(F.octet_length("text") >= length).where("doc_id is not null").select("doc_id", "text").mapInArrow(_cutter(length), "anchor long, piece long, doc_id long, start int, stop int")
     groups = cut.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "stop")).alias("at"))
     pieces = scratch.save(groups, "pieces", gathered=True)
-    shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("total"), (F.count("*") > most_pieces).alias("large")).where("total > 1").select("anchor", "large")
-    common = scratch.save(pieces.join(shared, "anchor"), "shared", gathered=True)
+    common = scratch.save(_with_company(pieces, group_pieces), "shared", gathered=True)
 
     def texts_of(some: DataFrame) -> DataFrame:
         wanted = some.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "piece", "copies", "at.start", "at.stop")).alias("wanted"))
-        return docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts_of_pieces(length), "anchor long, piece long, copies long, bytes binary")
+        return rows.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(_texts_of_pieces(length), "anchor long, piece long, copies long, bytes binary")
 
-    indexed = texts_of(common.where("not large")).repartition("anchor").sortWithinPartitions("anchor")
-    repeats = scratch.save(indexed.mapInArrow(_indexer(length), "anchor long, piece long, lo int, hi int"), "repeats")
+    repeats = scratch.save(_indexed(texts_of(common.where("not large")), length), "repeats")
     large = common.where("large")
     if not large.isEmpty():
-        repeats = repeats.union(scratch.save(_repeats_in_large_groups(texts_of(large), length, scratch), "large-repeats"))
+        texts = scratch.save(texts_of(large), "large-groups")
+        repeats = repeats.union(scratch.save(_repeats_under_longer_anchors(texts, length, group_pieces, scratch), "large-repeats"))
 
     found = cut.join(repeats, ["anchor", "piece"]).groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("lo")).alias("from"), (F.col("start") + F.col("hi")).alias("to"))).alias("found"))
-    joined = docs.join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields) + ", kept_bytes binary, n_removed long, removed array<struct<start: long, end: long>>"
-    return joined.mapInArrow(_remover(length, whole_characters), schema)
+    joined = rows.join(found, "doc_id", "left").select("row", "text", "found")
+    schema = joined.drop("found").schema.add("kept_bytes", "binary").add("n_removed", "long").add("removed", SPANS)
+    done = joined.mapInArrow(_remover(length, whole_characters), schema)
+    back = (F.col("text") if x == "text" else F.col("row").getField(x).alias(x) for x in docs.columns)
+    return done.select(*back, "kept_bytes", "n_removed", "removed")

@@ -32,11 +32,25 @@ def test_classes_equal_brute_force(docs, corpus):
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in found.items()} == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("most_pieces", [512, 1])
-def test_repeated_strings_equal_brute_force(docs, corpus, most_pieces):
+@pytest.mark.parametrize("group_pieces", [512, 3, 1])
+def test_repeated_strings_equal_brute_force(docs, corpus, group_pieces):
+    _compare_with_brute_force(remove_repeated_text(docs, group_pieces=group_pieces), corpus)
+
+
+def test_one_passage_in_very_many_surroundings(spark):
+    """More surroundings than one index takes; their words are numbers made up for the test."""
+    rng = np.random.default_rng(5)
+    passage = " ".join(map(str, rng.integers(0, 10**6, 45)))
+    around = lambda: " ".join(map(str, rng.integers(0, 10**6, 20)))
+    texts = [(i, f"{around()} {passage} {around()}") for i in range(1200)]
+    rows = spark.createDataFrame([(i, t, "n") for i, t in texts], "doc_id long, text string, node string")
+    _compare_with_brute_force(remove_repeated_text(rows), texts)
+
+
+def _compare_with_brute_force(result, corpus):
     texts = {i: (t or "").encode() for i, t in corpus}
     seen = Counter(t[i : i + 200] for t in texts.values() for i in range(len(t) - 199))
-    found = {r["doc_id"]: r for r in remove_repeated_text(docs, most_pieces=most_pieces).collect()}
+    found = {r["doc_id"]: r for r in result.collect()}
     assert len(found) == len(texts)
     for i, text in texts.items():
         gone = np.zeros(len(text), bool)
@@ -60,6 +74,16 @@ def test_cuts_leave_whole_characters_and_the_rest_as_it_is(spark, corpus):
     assert found == {0: ("a\ufffd  b", 5), 1: ("c  d", 4), 2: ("e\ufffd", 2)}
 
 
+def test_dropping_passages_keeps_all_columns(spark, corpus):
+    """Columns may bear any name, and n_chars may be missing."""
+    passage = corpus[0][1][:150] + corpus[1][1][:150]
+    names = ["found", "_id", "removed", "n_removed", "row", "a.b"]
+    rows = spark.createDataFrame([(i, f"{i}{passage}", *names) for i in range(2)] + [(None, passage, *names), (3, None, *names)], ["doc_id", "text", *names])
+    left = drop_repeated_passages(spark, rows, "")
+    assert left.columns == rows.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(0, "0", *names), (1, "1", *names), (None, passage, *names), (3, None, *names)], key=str)
+
+
 def test_matching_statistics_equal_brute_force():
     rng = np.random.default_rng(2)
     pieces = [bytes(rng.integers(97, 99, rng.integers(0, 40), dtype=np.uint8)) for _ in range(12)]
