@@ -16,14 +16,32 @@ from tenderscope.llm.repeated_text import remove_repeated_text
 from tenderscope.llm.scratch import Scratch
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """doc_id, text and the whole row but its text as `row`, so that no column name can clash."""
+    others = F.struct(*(F.col(f"`{x}`") for x in docs.columns if x != "text"))
+    return docs.select("doc_id", "text", others.alias("row"))
+
+
+def _joined(parts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` again, from what `_apart` made of them."""
+    return parts.select(*(F.col("text") if x == "text" else F.col("row").getField(x).alias(x) for x in docs.columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the base limits and the rules learned from the labels."""
+    """Documents that pass the base limits and the rules learned from the labels.
+
+    Null and blank texts fail the base limits. Repeated rows are judged alike.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return judge_quality(docs, labels).where("kept").select(*docs.columns)
+    return _joined(judge_quality(_apart(docs), labels).where("kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates (five-word shingles, similarity 0.8)."""
+    """One document of each group of near-duplicates (five-word shingles, similarity 0.8).
+
+    Null and blank texts and rows without doc_id are nobody's duplicates and stay; rows that
+    share a doc_id stay or go together.
+    """
     others = near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
@@ -31,12 +49,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes or more that occur elsewhere too.
 
-    A character that a cut divides goes as a whole. All documents stay, if only in part.
+    A character that a cut divides goes as a whole. All rows stay, if only in part, and those
+    without doc_id or text as they are. Where documents have n_chars, it follows the text.
     """
-    cut = remove_repeated_text(docs, length=200, whole_characters=True)
-    text = F.col("kept_bytes").cast("string")
+    cut = remove_repeated_text(_apart(docs), length=200, whole_characters=True)
     changed = F.col("n_removed") > 0
-    return cut.withColumn("text", F.when(changed, text).otherwise(F.col("text"))).withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    row = F.col("row")
+    text = F.when(changed, F.col("kept_bytes").cast("string")).otherwise(F.col("text"))
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        row = row.withField("n_chars", F.when(changed, F.length(text).cast(kind)).otherwise(F.col("row.n_chars")))
+    return _joined(cut.select(text.alias("text"), row.alias("row")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
