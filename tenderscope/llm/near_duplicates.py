@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderscope.llm.components import connected_components
@@ -92,6 +92,13 @@ def _least_agreeing(percent: int) -> int:
     return int(BANDS * ROWS * p - 6 * (BANDS * ROWS * p * (1 - p)) ** 0.5)
 
 
+def _alike(x: str, y: str, percent: int) -> Column:
+    """Whether sizes and one-bit signatures of two rows leave room for a link."""
+    agreeing = BANDS * ROWS - sum(F.bit_count(F.col(f"{x}.b{j}").bitwiseXOR(F.col(f"{y}.b{j}"))) for j in range(4))
+    small, large = F.least(f"{x}.n_shingles", f"{y}.n_shingles"), F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
+    return (small * 100 >= large * percent) & (agreeing >= _least_agreeing(percent))
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
@@ -113,12 +120,68 @@ def _verifier(percent: int):
     return verify
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, shingles binary")
-    left = pairs.join(sets.toDF("a", "x"), "a")
-    return left.join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(_verifier(percent), "a long, b long")
+def _sets_of(nodes: DataFrame, docs: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Full shingle sets (node, shingles) of some documents.
+
+    The ids are written first: their size is then known when the join is planned, and while
+    they are few the texts of all other documents stay where they are.
+    """
+    wanted = scratch.save(nodes.select(F.col("node").alias("doc_id")).distinct(), f"{name}-nodes", gathered=True)
+    return scratch.save(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "node long, shingles binary"), f"{name}-sets")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with their sets x and y. Many pairs may share their a: its set comes last,
+    so that no copies of it are moved."""
+    return pairs.join(sets.toDF("b", "y"), "b").join(sets.toDF("a", "x"), "a").select("a", "b", "x", "y")
+
+
+def _comparer(percent: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How the set of b differs from that of a: shingles added, and those left out under other hashes.
+
+        Two sets have |d| + |e| - 2 |d and e| differences where d and e are their differences
+        from a third one. So a set linked with b must share a least number of b's differences
+        from a: `near` and `far` tell how many of these, in any fixed order, are enough to
+        find one that is shared, if the other set is not linked with a, or whatever it is.
+        """
+        least, most = 100 - percent, 100 + percent
+        for batch in batches:
+            linked, near, far, found = [], [], [], []
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                added, lacking = np.setdiff1d(y, x, assume_unique=True), np.setdiff1d(x, y, assume_unique=True)
+                d = len(added) + len(lacking)
+                linked.append(most * d <= least * (len(x) + len(y)))
+                near.append(d - (most * d + least * (len(x) - len(y))) // (2 * most))
+                far.append(d + 1 - max(1, -((least * (len(x) + len(y)) - most * d) // (2 * most))))
+                found.append(np.concatenate([added, mix(lacking ^ _ODD[11])]).view(np.int64))
+            offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(near, pa.int64()), pa.array(far, pa.int64()), lists], names=["a", "b", "linked", "near", "far", "differences"])
+
+    return compare
+
+
+def _pairs_with_shared_differences(compared: DataFrame, nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) in different components that share enough differences from a common centre to be linked.
+
+    Each set is found by its rarest differences only. Those of one set alone come first,
+    and mostly nothing else is needed, so that sets alike but for edits of their own do
+    not meet. `nodes` has the component, size and one-bit signature of each.
+    """
+    items = compared.select("a", "b", F.explode("differences").alias("difference"))
+    common = items.groupBy("a", "difference").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("a", "b")
+    ranked = items.join(common, ["a", "difference"]).select("a", "b", "difference", F.row_number().over(own.orderBy("n", "difference")).alias("place"), F.count("*").over(own).alias("n_common"))
+    limits = compared.select("a", "b", "linked", "near", "far", F.size("differences").alias("size"))
+    rank = F.col("place") + F.col("size") - F.col("n_common")
+    keys = ranked.join(limits, ["a", "b"]).withColumn("is_near", rank <= F.col("near")).where(F.col("is_near") | ~F.col("linked") & (rank <= F.col("far")))
+    keys = keys.select("a", "difference", "b", "linked", "is_near").join(nodes.withColumnRenamed("node", "b"), "b")
+    keys = scratch.save(keys, "rare-differences", gathered=True)
+    s, t = keys.where("is_near").alias("s"), keys.where("not linked").alias("t")
+    met = s.join(t, (F.col("s.a") == F.col("t.a")) & (F.col("s.difference") == F.col("t.difference")) & (F.col("s.component") != F.col("t.component")) & (F.col("s.linked") | F.col("t.is_near")) & _alike("s", "t", percent))
+    return met.select(F.least("s.b", "t.b").alias("a"), F.greatest("s.b", "t.b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -135,10 +198,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Texts with equal sets are merged by a grouped minimum, so a large group of copies is one
     node. Each node is first compared with one other, the smallest in any of its band
-    buckets. After the links found so far are contracted, members of a bucket that are still
-    in different components are compared with each other, unless their one-bit signatures
-    rule a link out. So no link between components is left untested and large groups cost
-    about one comparison for each member.
+    buckets. After the links found so far are contracted, members of a bucket may still be in
+    different components. They are compared with a common centre, and those meet that share enough differences from it to be linked with each other. So no link between
+    components is left untested, and large groups of near copies cost about one comparison
+    for each member.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
@@ -153,23 +216,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     shared = scratch.save(entries.join(centres, "bucket"), "buckets", gathered=True)
     traits = sketch.drop("bands")
 
-    def alike(x: str, y: str):
-        agreeing = 256 - sum(F.bit_count(F.col(f"{x}.b{j}").bitwiseXOR(F.col(f"{y}.b{j}"))) for j in range(4)) - (256 - BANDS * ROWS)
-        small, large = F.least(f"{x}.n_shingles", f"{y}.n_shingles"), F.greatest(f"{x}.n_shingles", f"{y}.n_shingles")
-        return (small * 100 >= large * percent) & (agreeing >= _least_agreeing(percent))
-
-    pairs = shared.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a"))
-    pairs = pairs.join(traits.alias("s"), F.col("a") == F.col("s.node")).join(traits.alias("t"), F.col("b") == F.col("t.node")).where(alike("s", "t")).select("a", "b")
-    links = scratch.save(_linked(scratch.save(pairs, "pairs", gathered=True), docs, percent), "links")
+    nearest = scratch.save(shared.where("a != node").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")), "centres", gathered=True)
+    pairs = nearest.join(traits.alias("s"), F.col("a") == F.col("s.node")).join(traits.alias("t"), F.col("b") == F.col("t.node")).where(_alike("s", "t", percent)).select("a", "b")
+    pairs = scratch.save(pairs, "pairs", gathered=True)
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, scratch, "first")
+    links = scratch.save(_with_sets(pairs, sets).mapInArrow(_verifier(percent), "a long, b long"), "links")
     found = connected_components(links, scratch)
 
-    members = shared.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("bucket")
-    open_members = scratch.save(members.join(mixed, "bucket").join(traits, "node"), "open", gathered=True)
-    s, t = open_members.alias("s"), open_members.alias("t")
-    rest = s.join(t, (F.col("s.bucket") == F.col("t.bucket")) & (F.col("s.component") < F.col("t.component")) & alike("s", "t"))
-    rest = rest.select(F.least("s.node", "t.node").alias("a"), F.greatest("s.node", "t.node").alias("b")).distinct()
-    more = scratch.save(_linked(scratch.save(rest.join(pairs, ["a", "b"], "left_anti"), "more-pairs", gathered=True), docs, percent), "more-links")
+    open_members = members.join(mixed, "bucket").select("a", "node", "component").distinct()
+    for _ in range(2):  # a bucket's smallest node may be an odd one; that node's own centre has more in common with all
+        open_members = open_members.join(nearest.select(F.col("b").alias("a"), F.col("a").alias("up")), "a", "left").select(F.coalesce("up", "a").alias("a"), "node", "component").distinct()
+    open_members = scratch.save(open_members, "open", gathered=True)
+    sets = _sets_of(open_members, docs, scratch, "open")
+    around = open_members.where("a != node").select("a", F.col("node").alias("b"))
+    compared = scratch.save(_with_sets(around, sets).mapInArrow(_comparer(percent), "a long, b long, linked boolean, near long, far long, differences array<long>"), "differences")
+    rest = scratch.save(_pairs_with_shared_differences(compared, open_members.select("node", "component").distinct().join(traits, "node"), percent, scratch), "more-pairs", gathered=True)
+    more = _with_sets(rest, sets).mapInArrow(_verifier(percent), "a long, b long").union(compared.where("linked").select("a", "b"))
+    more = scratch.save(more, "more-links")
     if not more.isEmpty():
         found = connected_components(found.select("node", "component").union(more), scratch, "all-components")
 

@@ -20,16 +20,51 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_classes_equal_brute_force(docs, corpus):
+def _check_classes(result, corpus, percent):
     sets = {i: _shingles(t) for i, t in corpus}
     component = {i: i for i in sets}
-    for _ in sets:
-        for a, b in combinations(sets, 2):
-            common = len(sets[a] & sets[b])
-            if common and 100 * common >= 80 * len(sets[a] | sets[b]):
-                component[a] = component[b] = min(component[a], component[b])
-    found = {r["doc_id"]: r for r in near_duplicates(docs).collect()}
-    assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in found.items()} == {i: (len(s), component[i], component[i] == i) for i, s in sets.items()}
+
+    def top(i):
+        while component[i] != i:
+            i = component[i]
+        return i
+
+    for a, b in combinations(sets, 2):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= percent * len(sets[a] | sets[b]):
+            a, b = sorted((top(a), top(b)))
+            component[b] = a
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in result.collect()}
+    assert found == {i: (len(s), top(i), top(i) == i) for i, s in sets.items()}
+    return found
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_classes_equal_brute_force(docs, corpus, percent):
+    _check_classes(near_duplicates(docs, percent), corpus, percent)
+
+
+def test_members_just_under_the_limit_find_each_other(spark):
+    """One large class, and texts too far from its centre that are linked with other texts.
+
+    Words are numbers, and all edits are made up for the test.
+    """
+    rng = np.random.default_rng(4)
+    base = list(map(str, rng.integers(0, 10**6, 104)))
+    texts = [base]
+    for edits in [1] * 60 + [2] * 120:
+        text = list(base)
+        for place in rng.choice(np.arange(2, 100, 7), edits, replace=False):
+            text[place] = str(rng.integers(0, 10**6))
+            if rng.random() < 0.3:
+                del text[place]
+        texts.append(text)
+    for text in texts[61:101]:  # near copies of what is itself just under the limit
+        texts.append([*text[:-1], "end"])
+    corpus = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = _check_classes(near_duplicates(spark.createDataFrame(corpus, "doc_id long, text string"), 85), corpus, 85)
+    sizes = Counter(c for _, c, _ in found.values())
+    assert sizes[0] > 50 and len(sizes) > 50 and sorted(sizes.values())[-5] > 1
 
 
 @pytest.mark.parametrize("group_pieces", [512, 3, 1])
