@@ -176,11 +176,14 @@ def _pairs_with_shared_differences(compared: DataFrame, nodes: DataFrame, percen
     ranked = items.join(common, ["a", "difference"]).select("a", "b", "difference", F.row_number().over(own.orderBy("n", "difference")).alias("place"), F.count("*").over(own).alias("n_common"))
     limits = compared.select("a", "b", "linked", "near", "far", F.size("differences").alias("size"))
     rank = F.col("place") + F.col("size") - F.col("n_common")
-    keys = ranked.join(limits, ["a", "b"]).withColumn("is_near", rank <= F.col("near")).where(F.col("is_near") | ~F.col("linked") & (rank <= F.col("far")))
-    keys = keys.select("a", "difference", "b", "linked", "is_near").join(nodes.withColumnRenamed("node", "b"), "b")
+    keys = ranked.join(limits, ["a", "b"]).withColumn("rank", rank).withColumn("is_near", F.col("rank") <= F.col("near")).where("is_near or not linked and rank <= far")
+    keys = keys.select("a", "difference", "b", "linked", "is_near", "rank", "size").join(nodes.withColumnRenamed("node", "b"), "b")
     keys = scratch.save(keys, "rare-differences", gathered=True)
     s, t = keys.where("is_near").alias("s"), keys.where("not linked").alias("t")
-    met = s.join(t, (F.col("s.a") == F.col("t.a")) & (F.col("s.difference") == F.col("t.difference")) & (F.col("s.component") != F.col("t.component")) & (F.col("s.linked") | F.col("t.is_near")) & _alike("s", "t", percent))
+    # At the first difference that two sets share, enough must be left in both for a link.
+    left = F.least(F.col("s.size") - F.col("s.rank"), F.col("t.size") - F.col("t.rank")) + 1
+    enough = (100 + percent) * (F.col("s.size") + F.col("t.size") - 2 * left) <= (100 - percent) * (F.col("s.n_shingles") + F.col("t.n_shingles"))
+    met = s.join(t, (F.col("s.a") == F.col("t.a")) & (F.col("s.difference") == F.col("t.difference")) & (F.col("s.component") != F.col("t.component")) & (F.col("s.linked") | F.col("t.is_near")) & enough & _alike("s", "t", percent))
     return met.select(F.least("s.b", "t.b").alias("a"), F.greatest("s.b", "t.b").alias("b")).distinct()
 
 
