@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
 from compare import data_dir
+from rows import notice_rows, raw_frame
 
 from tenderscope.plans import models as M
 from tenderscope.plans import pipelines as P
@@ -52,3 +54,18 @@ def test_vendor_shares_do_not_gather_vendors_in_one_partition(spark):
     for df in (R.top_vendors(mart), R.top_vendor_share(mart), R.vendor_hhi_by_year(mart)):
         plan = _plan(df)
         assert "Window [" not in plan or "WindowGroupLimit" in plan
+
+
+@pytest.fixture
+def large(spark):
+    """Plans as for large tables: nothing is broadcast unless the code asks for it."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield spark
+    spark.conf.set(name, before)
+
+
+def test_csv_rows_are_numbered_where_they_are_read(large, tmp_path):
+    X.write_csv_export(raw_frame(large, notice_rows(1, 7, n=3)), f"{tmp_path}/csv")
+    assert "SortMergeJoin" not in _plan(X.read_csv_export(large, f"{tmp_path}/csv"))
