@@ -9,6 +9,7 @@ from rows import notice_rows, raw_frame
 
 from tenderscope import jobs
 from tenderscope.operators.cleaning import flag_first_award
+from tenderscope.operators.relational import mark_members
 from tenderscope.plans import models as M
 from tenderscope.plans import pipelines as P
 from tenderscope.plans import reports as R
@@ -116,3 +117,11 @@ def test_marts_do_not_depend_on_partitioning(spark, enriched01):
     cols = M.mart_spending_overview(enriched01).columns
     # Sums of doubles may differ in the last bits with the order of addition.
     assert not compare_rows(cols, [tuple(r) for r in a], cols, [tuple(r) for r in b], rel=1e-12)
+
+
+def test_members_are_found_among_sparse_negative_and_missing_numbers(spark):
+    numbers = [-65, -64, -1, 0, 1, 63, 64, 127, 2**62, -(2**63), 2**63 - 1, None]
+    members = [-64, 0, 63, 2**62, -(2**63), None]
+    df, those = (spark.createDataFrame([(x,) for x in xs], "n bigint") for xs in (numbers, members))
+    found = {r["n"] for r in mark_members(df, those, "n", "is_member").where("is_member").collect()}
+    assert found == set(members) - {None}
