@@ -70,6 +70,11 @@ def test_whole_rows_are_not_shuffled_to_flag_them(large):
     assert "SortMergeJoin" not in _plan(P.clean_contracts(_raw(large)))
 
 
+def test_whole_rows_are_not_shuffled_to_merge_updates(large):
+    updates = X.read_award_updates(large, X.table_path(data_dir("sf0.01"), "award_updates"))
+    assert "LeftAnti" not in _plan(P.merge_award_updates(_raw(large), updates))
+
+
 def test_csv_rows_are_numbered_where_they_are_read(large, tmp_path):
     X.write_csv_export(raw_frame(large, notice_rows(1, 7, n=3)), f"{tmp_path}/csv")
     assert "SortMergeJoin" not in _plan(X.read_csv_export(large, f"{tmp_path}/csv"))
