@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 
 # Rows that pairs of columns are first tried on; one clash there settles a pair for good.
 TRIED_ROWS = 20_000
+# Rows that a task groups by all sets of columns at once, which takes memory for each row and set.
+TASK_ROWS = 100_000
+
+
+def _distinct_values(rows: DataFrame, columns: list[str]) -> dict[str, int]:
+    """The number of distinct hashes in each column."""
+    values = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).alias("value")) for i, c in enumerate(columns)])
+    found = rows.select(F.inline(values)).distinct().groupBy("column").count()
+    return {columns[r["column"]]: r["count"] for r in found.collect()}
 
 
 def _determined(rows: DataFrame, columns: list[str], sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], tuple[int, set[str]]]:
@@ -27,22 +36,39 @@ def _determined(rows: DataFrame, columns: list[str], sets: list[tuple[str, ...]]
     return {sets[r["set"]]: (r["_groups"], {c for c in columns if r[c]}) for r in found.collect()}
 
 
+def _in_small_tasks(hashes: DataFrame, path: str) -> DataFrame:
+    """Writes the rows and reads them so that tasks do not grow with the table, only their number.
+
+    The frame belongs to a session of its own, as both settings are for these rows alone.
+    """
+    hashes.write.option("maxRecordsPerFile", TASK_ROWS).parquet(path)
+    spark = hashes.sparkSession
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    rows = own.read.parquet(path)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // TASK_ROWS)
+    own.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return rows
+
+
 def column_dependencies(table: DataFrame, folder: str) -> DataFrame:
     """Minimal sets of one or two columns that determine another: determinant_1, determinant_2
     (null for one column), dependent, n_groups (distinct values of the set) and n_notices (rows).
 
-    Null is a value like any other; values are compared by 64-bit hashes. Single columns are
-    tested in one pass, pairs in another. Left out of the second are pairs with a column that
+    Null is a value like any other; values are compared by 64-bit hashes. Single columns that
+    repeat values are tested in one pass, pairs in another. Left out of the second are pairs with a column that
     determines the other one, columns with one value, and pairs that clash on the first rows
     tried; of columns that determine each other one is tested for all.
     """
     spark = table.sparkSession
     columns = table.columns
-    table.select(*[F.xxhash64(F.col(c).isNull(), F.col(c)).alias(c) for c in columns]).write.parquet(f"{folder}/hashes")
-    rows = spark.read.parquet(f"{folder}/hashes")
+    rows = _in_small_tasks(table.select(*[F.xxhash64(F.col(c).isNull(), F.col(c)).alias(c) for c in columns]), f"{folder}/hashes")
     n = rows.count()
-    single = {s[0]: found for s, found in _determined(rows, columns, [(c,) for c in columns]).items()}
-    varied = [c for c in columns if c in single and single[c][0] > 1]
+    counts = _distinct_values(rows, columns)
+    varied = [c for c in columns if counts.get(c, 0) > 1]
+    # A column without repeated values determines all others, which needs no look at them.
+    single = {c: (n, set(varied)) for c in varied if counts[c] == n}
+    single |= {s[0]: found for s, found in _determined(rows, varied, [(c,) for c in varied if c not in single]).items()}
     implied = {c: single[c][1] & set(varied) - {c} for c in varied}
     found = [(c, None, d, single[c][0], n) for c in varied for d in implied[c]]
 

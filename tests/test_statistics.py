@@ -72,3 +72,13 @@ def test_notice_counts_at_every_grain(spark):
     assert found["year,iso_country_code", 2019, "FR"] == pytest.approx(2000, rel=0.05)
     assert found["year", 2023, None] == 0 and ("year,iso_country_code", 2020, None) not in found
     assert found["year,iso_country_code", 2020, "DE"] == 1
+
+
+def test_tasks_do_not_grow_with_the_table_whose_columns_are_compared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(D, "TASK_ROWS", 10)
+    # One column without repeated values, one that it determines, and one that two others determine.
+    table = spark.range(200).selectExpr("id", "id % 7 as a", "id % 5 as b", "(id % 7) * 10 + id % 5 as both").coalesce(1)
+    rows = D._in_small_tasks(table, str(tmp_path / "small"))
+    assert rows.rdd.getNumPartitions() >= 20 and rows.count() == 200
+    found = {tuple(r) for r in D.column_dependencies(table, str(tmp_path)).collect()}
+    assert found == {("id", None, x, 200, 200) for x in ("a", "b", "both")} | {("both", None, x, 35, 200) for x in "ab"} | {("a", "b", "both", 35, 200)}
