@@ -6,10 +6,12 @@ import pytest
 from compare import data_dir
 from rows import notice_rows, raw_frame
 
+from tenderscope.plans import history as H
 from tenderscope.plans import models as M
 from tenderscope.plans import pipelines as P
 from tenderscope.plans import profiling as PR
 from tenderscope.sources import export as X
+from tenderscope.streaming import updates as U
 
 
 def _plan(df) -> str:
@@ -78,3 +80,25 @@ def test_whole_rows_are_not_shuffled_to_merge_updates(large):
 def test_csv_rows_are_numbered_where_they_are_read(large, tmp_path):
     X.write_csv_export(raw_frame(large, notice_rows(1, 7, n=3)), f"{tmp_path}/csv")
     assert "SortMergeJoin" not in _plan(X.read_csv_export(large, f"{tmp_path}/csv"))
+
+
+def _updates(spark):
+    return X.read_award_updates(spark, X.table_path(data_dir("sf0.01"), "award_updates"))
+
+
+def _streamed(spark, folder):
+    U.init_landing(spark, raw_frame(spark, notice_rows(1, 7, n=3)), f"{folder}-landing")
+    return U.read_landing(spark, f"{folder}-landing")
+
+
+# Frames that hold all rows of the export whole, each with what their plan may not do with them.
+WHOLE_ROWS = {
+    "reports from CSV": (lambda s, at: P.landing_rows(P.clean_contracts(X.read_csv_export(s, at))), "SortMergeJoin"),
+}
+
+
+@pytest.mark.parametrize("name", WHOLE_ROWS)
+def test_whole_rows_stay_where_they_are_read(large, tmp_path, name):
+    build, banned = WHOLE_ROWS[name]
+    X.write_csv_export(raw_frame(large, notice_rows(1, 7, n=3)), f"{tmp_path}/csv")
+    assert banned not in _plan(build(large, f"{tmp_path}/csv"))
