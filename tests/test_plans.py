@@ -94,6 +94,7 @@ def _streamed(spark, folder):
 # Frames that hold all rows of the export whole, each with what their plan may not do with them.
 WHOLE_ROWS = {
     "reports from CSV": (lambda s, at: P.landing_rows(P.clean_contracts(X.read_csv_export(s, at))), "SortMergeJoin"),
+    "quarantine": (lambda s, at: P.flag_first_award(P.split_failing_rows(P.repaired_rows(_raw(s)))[0], "id_notice_can", "row_no"), "SortMergeJoin"),
 }
 
 
