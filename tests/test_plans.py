@@ -95,6 +95,7 @@ def _streamed(spark, folder):
 WHOLE_ROWS = {
     "reports from CSV": (lambda s, at: P.landing_rows(P.clean_contracts(X.read_csv_export(s, at))), "SortMergeJoin"),
     "quarantine": (lambda s, at: P.flag_first_award(P.split_failing_rows(P.repaired_rows(_raw(s)))[0], "id_notice_can", "row_no"), "SortMergeJoin"),
+    "cleaned rows": (lambda s, at: P.clean_contracts(_raw(s), pad_cpv=True), "SortMergeJoin"),
 }
 
 
