@@ -97,6 +97,7 @@ WHOLE_ROWS = {
     "quarantine": (lambda s, at: P.flag_first_award(P.split_failing_rows(P.repaired_rows(_raw(s)))[0], "id_notice_can", "row_no"), "SortMergeJoin"),
     "cleaned rows": (lambda s, at: P.clean_contracts(_raw(s), pad_cpv=True), "SortMergeJoin"),
     "landing table": (lambda s, at: P.landing_rows(P.clean_contracts(_raw(s))), "SortMergeJoin"),
+    "restated notices": (lambda s, at: H.merged_notices(P.merge_award_updates(_raw(s), _updates(s))), "LeftAnti"),
 }
 
 
