@@ -100,6 +100,7 @@ WHOLE_ROWS = {
     "restated notices": (lambda s, at: H.merged_notices(P.merge_award_updates(_raw(s), _updates(s))), "LeftAnti"),
     "conflicts": (lambda s, at: H.notice_row_conflicts(M.stage_contracts(P.clean_contracts(_raw(s)))), "SortMergeJoin"),
     "streamed landing table": (_streamed, "LeftAnti"),
+    "staged rows": (lambda s, at: M.stage_contracts(P.clean_contracts(_raw(s))), "SortMergeJoin"),
 }
 
 
