@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscope import functions as TF
+from tenderscope.operators.cleaning import filter_cancelled, flag_first_award
 from tenderscope.operators.quantiles import exact_quantiles
+from tenderscope.operators.relational import attach_one_row, mark_members
 from tenderscope.plans import models as M
 from tenderscope.plans import pipelines as P
 from tenderscope.sources.export import null_missing_values
@@ -88,6 +90,18 @@ KEYS = {
 }
 WITH_MEDIAN = ("mart_spending_overview", "mart_monthly_trends")
 
+# The columns of a notice that the marts are made from.
+NOTICE_COLUMNS = [
+    "notice_id", "award_year", "award_quarter", "award_month", "covid_period", "buyer_country", "contract_type", "procedure_type",
+    "cpv_division", "contract_value_eur", "number_of_offers", "is_sme", "is_framework", "vendor_name", "vendor_country",
+]
+
+# The columns of an award row that cleaning needs to give those.
+STORED_COLUMNS = [
+    "ROW_NO", "ID_AWARD", "ID_NOTICE_CAN", "CANCELLED", "YEAR", "DT_DISPATCH", "DT_AWARD", "ISO_COUNTRY_CODE", "TYPE_OF_CONTRACT", "TOP_TYPE", "CPV",
+    "VALUE_EURO_FIN_2", "AWARD_VALUE_EURO_FIN_1", "NUMBER_OFFERS", "B_CONTRACTOR_SME", "B_FRA_AGREEMENT", "WIN_NAME", "WIN_COUNTRY_CODE",
+]
+
 
 class MartStore:
     """The marts in one folder, as numbered states of which the last complete one counts.
@@ -120,7 +134,8 @@ class MartStore:
         return self._read(self.state(), name)
 
     def create(self, raw: DataFrame) -> None:
-        """Builds the first state from the raw export as stored."""
+        """Builds the first state from the raw export as stored, and keeps what later updates need of its rows."""
+        raw = raw.select(*STORED_COLUMNS)
         raw.write.mode("overwrite").parquet(f"{self.folder}/export")
         export = self.spark.read.schema(raw.schema).parquet(f"{self.folder}/export")
         versions = export.withColumn("EXPORTED_AT", F.lit(None).cast("timestamp")).where("false")
@@ -140,7 +155,7 @@ class MartStore:
         export, known = self.spark.read.parquet(f"{self.folder}/export"), self._read(old, "versions")
 
         held = known.select("ID_AWARD", F.col("EXPORTED_AT").alias("_held"), F.col("ROW_NO").alias("_place"))
-        newer = P.latest_versions(updates).join(held, "ID_AWARD", "left").where("_held is null or EXPORTED_AT > _held")
+        newer = P.latest_versions(updates.select(*[c for c in STORED_COLUMNS if c != "ROW_NO"], "EXPORTED_AT")).join(held, "ID_AWARD", "left").where("_held is null or EXPORTED_AT > _held")
         newer = self._save(newer, new, "newer")
         replaced = self._save(export.join(newer.select("ID_AWARD"), "ID_AWARD", "left_semi").select("ID_AWARD", "ROW_NO", "ID_NOTICE_CAN"), new, "replaced")
         # A version stands where the first of the rows that it replaced stood.
@@ -154,7 +169,7 @@ class MartStore:
         touched = self._save(touched, new, "touched")
         of_touched = lambda rows: _in_notices(rows, touched)
         rows = self._save(of_touched(export), new, "rows")
-        without = lambda awards: rows.where("ID_AWARD is null").unionByName(rows.where("ID_AWARD is not null").join(awards.select("ID_AWARD"), "ID_AWARD", "left_anti").select(*rows.columns))
+        without = lambda awards: mark_members(rows, awards, "ID_AWARD", "_replaced").where("not _replaced").select(*rows.columns)
         before = without(known).unionByName(of_touched(known), allowMissingColumns=True)
         after = without(versions).unionByName(of_touched(versions), allowMissingColumns=True)
         moved = _notices(before).withColumn("sign", F.lit(-1)).unionByName(_notices(after).withColumn("sign", F.lit(1)))
@@ -198,17 +213,22 @@ class MartStore:
 
 def _in_notices(rows: DataFrame, notices: DataFrame) -> DataFrame:
     """Rows of the given notices; rows without a notice id form one notice."""
-    found = rows.where("ID_NOTICE_CAN is not null").join(notices, "ID_NOTICE_CAN", "left_semi")
-    missing = notices.where("ID_NOTICE_CAN is null").limit(1).select(F.lit(1).alias("_any"))
-    nameless = rows.where("ID_NOTICE_CAN is null").withColumn("_any", F.lit(1)).join(F.broadcast(missing), "_any", "left_semi")
-    return found.select(*rows.columns).unionByName(nameless.select(*rows.columns))
+    nameless = notices.agg(F.coalesce(F.max(F.col("ID_NOTICE_CAN").isNull()), F.lit(False)).alias("_nameless"))
+    found = attach_one_row(mark_members(rows, notices, "ID_NOTICE_CAN", "_named"), nameless)
+    return found.where("_named or (ID_NOTICE_CAN is null and _nameless)").select(*rows.columns)
 
 
 def _notices(rows: DataFrame) -> DataFrame:
-    """Enriched notices of landing rows: exported rows first in their order, then new awards."""
+    """Enriched notices of landing rows: exported rows first in their order, then new awards.
+
+    Of a notice's exported rows only the first live one counts, so the others are left out before
+    cleaning, which costs most.
+    """
+    live = flag_first_award(filter_cancelled(rows), "ID_NOTICE_CAN", "ROW_NO", "_first")
+    firsts = live.where("_first or ROW_NO is null").drop("_first")
     order = F.struct(F.col("row_no").isNull(), "row_no", "exported_at", "id_award")
-    cleaned = P.repaired_rows(null_missing_values(rows)).withColumn("export_order", order)
-    return M.enrich_contracts(M.notices_from_cleaned(cleaned, order_col="export_order"))
+    cleaned = P.repaired_rows(null_missing_values(firsts)).withColumn("export_order", order)
+    return M.enrich_contracts(M.notices_from_cleaned(cleaned, order_col="export_order", columns=NOTICE_COLUMNS))
 
 
 def changed_rows(before: DataFrame, after: DataFrame, keys: Iterable[str] = tuple(M.SPENDING_KEYS), tolerance: float = 1e-9) -> DataFrame:

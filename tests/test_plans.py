@@ -7,6 +7,7 @@ from compare import data_dir
 from rows import notice_rows, raw_frame
 
 from tenderscope.plans import history as H
+from tenderscope.plans import mart_store as MS
 from tenderscope.plans import models as M
 from tenderscope.plans import pipelines as P
 from tenderscope.plans import profiling as PR
@@ -77,6 +78,14 @@ def test_whole_rows_are_not_shuffled_to_merge_updates(large):
     assert "LeftAnti" not in _plan(P.merge_award_updates(_raw(large), updates))
 
 
+def test_rows_of_updated_notices_are_found_where_they_are_read(large):
+    rows = raw_frame(large, notice_rows(1, 7, n=2) + notice_rows(3, 8) + notice_rows(4, None))
+    for notices, places in (([7], [1, 2]), ([8, None], [3, 4]), ([], [])):
+        found = MS._in_notices(rows, large.createDataFrame([(n,) for n in notices], "ID_NOTICE_CAN bigint"))
+        assert "SortMergeJoin" not in _plan(found)
+        assert sorted(r["ROW_NO"] for r in found.collect()) == places
+
+
 def test_csv_rows_are_numbered_where_they_are_read(large, tmp_path):
     X.write_csv_export(raw_frame(large, notice_rows(1, 7, n=3)), f"{tmp_path}/csv")
     assert "SortMergeJoin" not in _plan(X.read_csv_export(large, f"{tmp_path}/csv"))
