@@ -91,6 +91,12 @@ def test_csv_rows_are_numbered_where_they_are_read(large, tmp_path):
     assert "SortMergeJoin" not in _plan(X.read_csv_export(large, f"{tmp_path}/csv"))
 
 
+def test_a_task_sorts_no_more_csv_rows_than_a_file_holds(spark, tmp_path):
+    X.write_csv_export(raw_frame(spark, notice_rows(1, 7, n=90)), f"{tmp_path}/csv", rows_per_file=6)
+    files = [f.name for f in (tmp_path / "csv").glob("part-*")]
+    assert len(files) >= 15 and all("-c000." in name for name in files)
+
+
 def _updates(spark):
     return X.read_award_updates(spark, X.table_path(data_dir("sf0.01"), "award_updates"))
 
