@@ -46,16 +46,20 @@ def notice_row_conflicts(staged: DataFrame) -> DataFrame:
     """Per column of the notice grain: notices whose rows disagree, and notices whose first row
     lacks a value that another row has.
 
-    One partially aggregated pass reduces each notice to its least, greatest and first value.
+    One partially aggregated pass reduces each notice to its least and greatest value and to
+    whether its first row has one. Texts count by 64-bit hashes: values of fixed size are grouped
+    where they are, while texts would make every task sort its rows whole.
     """
     columns = [c for c in M.NOTICE_COLUMNS if c != "notice_id"]
+    text = {c for c, kind in staged.dtypes if kind == "string"}
+    value = {c: F.when(F.col(c).isNotNull(), F.xxhash64(c)) if c in text else F.col(c) for c in columns}
     per_notice = staged.where("notice_id is not null").groupBy("notice_id").agg(
-        *[F.min(c).alias(f"_lo_{c}") for c in columns],
-        *[F.max(c).alias(f"_hi_{c}") for c in columns],
-        *[F.max(F.when(F.col("is_first_award"), F.col(c))).alias(f"_first_{c}") for c in columns],
+        *[F.min(value[c]).alias(f"_lo_{c}") for c in columns],
+        *[F.max(value[c]).alias(f"_hi_{c}") for c in columns],
+        *[F.max(F.col("is_first_award") & F.col(c).isNotNull()).alias(f"_first_{c}") for c in columns],
     )
     counts = [F.count(F.when(F.col(f"_lo_{c}") != F.col(f"_hi_{c}"), 1)).alias(f"_differ_{c}") for c in columns]
-    missing = [F.count(F.when(F.col(f"_first_{c}").isNull() & F.col(f"_lo_{c}").isNotNull(), 1)).alias(f"_missing_{c}") for c in columns]
+    missing = [F.count(F.when(~F.col(f"_first_{c}") & F.col(f"_lo_{c}").isNotNull(), 1)).alias(f"_missing_{c}") for c in columns]
     totals = per_notice.agg(F.count(F.lit(1)).alias("n_notices"), *counts, *missing)
     rows = [F.struct(F.lit(c).alias("column"), "n_notices", F.col(f"_differ_{c}").alias("n_conflicting"), F.col(f"_missing_{c}").alias("n_first_missing")) for c in columns]
     return totals.select(F.inline(F.array(*rows))).withColumn("conflicting_pct", TF.safe_percent("n_conflicting", "n_notices", 2))

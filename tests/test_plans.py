@@ -97,6 +97,10 @@ def test_a_task_sorts_no_more_csv_rows_than_a_file_holds(spark, tmp_path):
     assert len(files) >= 15 and all("-c000." in name for name in files)
 
 
+def test_rows_are_not_sorted_whole_to_compare_them(spark):
+    assert "SortAggregate" not in _plan(H.notice_row_conflicts(M.stage_contracts(P.clean_contracts(_raw(spark)))))
+
+
 def _updates(spark):
     return X.read_award_updates(spark, X.table_path(data_dir("sf0.01"), "award_updates"))
 
