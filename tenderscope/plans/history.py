@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderscope import functions as TF
-from tenderscope.operators.cleaning import first_row_per_key
+from tenderscope.operators.cleaning import first_live_rows, first_row_per_key
 from tenderscope.plans import models as M
 from tenderscope.plans import pipelines as P
 from tenderscope.sources.export import null_missing_values
@@ -72,7 +72,7 @@ def merged_notices(merged: DataFrame) -> DataFrame:
     a late cancellation makes the notice's next live row its first.
     """
     order = F.struct(F.col("row_no").isNull(), "row_no", "exported_at", "id_award")
-    rows = P.repaired_rows(null_missing_values(merged)).withColumn("export_order", order)
+    rows = P.repaired_rows(null_missing_values(first_live_rows(merged))).withColumn("export_order", order)
     return M.enrich_contracts(M.notices_from_cleaned(rows, order_col="export_order"))
 
 

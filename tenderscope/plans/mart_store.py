@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderscope import functions as TF
-from tenderscope.operators.cleaning import filter_cancelled, flag_first_award
+from tenderscope.operators.cleaning import first_live_rows
 from tenderscope.operators.quantiles import exact_quantiles
 from tenderscope.operators.relational import attach_one_row, mark_members
 from tenderscope.plans import models as M
@@ -219,15 +219,9 @@ def _in_notices(rows: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def _notices(rows: DataFrame) -> DataFrame:
-    """Enriched notices of landing rows: exported rows first in their order, then new awards.
-
-    Of a notice's exported rows only the first live one counts, so the others are left out before
-    cleaning, which costs most.
-    """
-    live = flag_first_award(filter_cancelled(rows), "ID_NOTICE_CAN", "ROW_NO", "_first")
-    firsts = live.where("_first or ROW_NO is null").drop("_first")
+    """Enriched notices of landing rows: exported rows first in their order, then new awards."""
     order = F.struct(F.col("row_no").isNull(), "row_no", "exported_at", "id_award")
-    cleaned = P.repaired_rows(null_missing_values(firsts)).withColumn("export_order", order)
+    cleaned = P.repaired_rows(null_missing_values(first_live_rows(rows))).withColumn("export_order", order)
     return M.enrich_contracts(M.notices_from_cleaned(cleaned, order_col="export_order", columns=NOTICE_COLUMNS))
 
 

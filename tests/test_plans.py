@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 from compare import data_dir
+from pyspark.sql import functions as F
 from rows import notice_rows, raw_frame
 
+from tenderscope.operators.cleaning import first_live_rows
 from tenderscope.plans import history as H
 from tenderscope.plans import mart_store as MS
 from tenderscope.plans import models as M
@@ -101,6 +103,14 @@ def test_rows_are_not_sorted_whole_to_compare_them(spark):
     assert "SortAggregate" not in _plan(H.notice_row_conflicts(M.stage_contracts(P.clean_contracts(_raw(spark)))))
 
 
+def test_only_first_rows_are_cleaned_and_grouped(spark):
+    rows = notice_rows(1, 7, n=3) + notice_rows(4, None, n=2) + notice_rows(6, 8, CANCELLED=1) + notice_rows(7, 8, n=2) + [dict(ID_NOTICE_CAN=7)]
+    assert sorted(r["ROW_NO"] or 0 for r in first_live_rows(raw_frame(spark, rows)).collect()) == [0, 1, 4, 7]
+    merged = _raw(spark).withColumn("EXPORTED_AT", F.lit(None).cast("timestamp"))
+    for notices in (P.notices(_raw(spark)), H.merged_notices(merged)):
+        assert "bit_or(" in _plan(notices).split("SortAggregate")[-1]
+
+
 def _updates(spark):
     return X.read_award_updates(spark, X.table_path(data_dir("sf0.01"), "award_updates"))
 
